@@ -56,29 +56,26 @@ def share_col(column: str, test: str) -> str:
     return f"share__{column}__{test}"
 
 
-def _flag_col(column: str) -> str:
-    return f"flags__{column}"
-
-
-def _packed_flags(column: str) -> Column:
-    value = F.col(column)
-    bits = [F.when(test(value), F.lit(1 << i)).otherwise(F.lit(0))
-            for i, test in enumerate(TESTS.values())]
-    packed = bits[0]
-    for b in bits[1:]:
-        packed = packed + b
-    return packed.alias(_flag_col(column))
+def _packed_flags(value: Column) -> Column:
+    """All test results of one raw value as bits of one integer (bit i = TEST_NAMES[i])."""
+    v = clean_text(value)
+    packed = None
+    for i, test in enumerate(TESTS.values()):
+        bit = F.when(test(v), F.lit(1 << i)).otherwise(F.lit(0))
+        packed = bit if packed is None else packed + bit
+    return packed
 
 
 def _shares(lines: DataFrame, columns: list[str]) -> DataFrame:
-    # Clean each value once; the tests then read the cleaned text.
-    cleaned = lines.select("file_name", "line_no", *[clean_text(c).alias(c) for c in columns])
-    flags = cleaned.select("file_name", "line_no", *[_packed_flags(c) for c in columns])
+    # The tests are written once, as a lambda applied to every column of the line: the plan
+    # stays the same size however wide the file is.
+    values = F.array(*[F.col(c).cast("string") for c in columns])
+    flags = lines.select("file_name", "line_no", F.transform(values, _packed_flags).alias("_flags"))
     once = flags.dropDuplicates(["file_name", "line_no"])
     aggs = [F.count(F.lit(1)).alias("lines")]
-    for c in columns:
-        for i, t in enumerate(TEST_NAMES):
-            bit = F.shiftright(F.col(_flag_col(c)), i).bitwiseAND(1)
+    for ci, c in enumerate(columns):
+        for ti, t in enumerate(TEST_NAMES):
+            bit = F.shiftright(F.col("_flags")[ci], ti).bitwiseAND(1)
             aggs.append(F.sum(bit).alias(f"passing__{c}__{t}"))
     per_file = once.groupBy("file_name").agg(*aggs)
     shares = [

@@ -48,14 +48,15 @@ def approx_invoice_total_quantiles(model: DataFrame,
 def _misra_gries(k: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: pd.Series | None = None
+        rows = 0
         for batch in batches:
+            rows += len(batch)
             c = batch["client_id"].value_counts()
             counts = c if counts is None else counts.add(c, fill_value=0)
             if len(counts) > 4 * k:
                 counts = _reduce(counts, k)
         if counts is None:
             return
-        rows = int(counts.sum())
         counts = _reduce(counts, k)
         # The task's row count travels as one extra row with a null client id.
         yield pd.DataFrame({"client_id": [*counts.index.astype(str), None],

@@ -11,7 +11,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from billwise.operators import merge as merge_ops
 from billwise.operators.model import invoice_model, unmatched_invoices
@@ -74,6 +73,14 @@ class FamilyPlan:
         return self.judged().dropDuplicates(["file_name", "line_no"])
 
 
+def standardized_lines(feeds: list[Feed], scheme: RoleScheme, distinct: bool = True) -> DataFrame:
+    """Kept, canonical lines of the given feeds, with roles judged per file of those feeds."""
+    plan = FamilyPlan(feeds, scheme)
+    judged = plan.judged_lines() if distinct else plan.judged()
+    columns = STANDARD_CLIENT_COLUMNS if scheme is CLIENT_ROLES else STANDARD_INVOICE_COLUMNS
+    return judged.filter("kept").select(*columns)
+
+
 class BillingSources:
     """All billing tables derived from the feed tables stored under ``root``."""
 
@@ -123,10 +130,3 @@ class BillingSources:
         return merge_ops.first_row_per_key(self.standardized_clients(distinct=False),
                                            "client_id", CLIENT_COLUMNS)
 
-
-def billed_model(spark: SparkSession, root: str) -> DataFrame:
-    return BillingSources(spark, root).model
-
-
-def dated_model(spark: SparkSession, root: str) -> DataFrame:
-    return billed_model(spark, root).filter(F.col("start_date").isNotNull())

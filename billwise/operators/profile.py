@@ -9,6 +9,7 @@ single aggregate per file sums the bits. Only one row per file leaves the job.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,23 +67,31 @@ def _packed_flags(value: Column) -> Column:
     return packed
 
 
-def _shares(lines: DataFrame, columns: list[str]) -> DataFrame:
-    # The tests are written once, as a lambda applied to every column of the line: the plan
-    # stays the same size however wide the file is.
+@lru_cache(maxsize=64)
+def _profile_columns(columns: tuple[str, ...]) -> tuple[Column, tuple[Column, ...],
+                                                         tuple[Column, ...]]:
+    """The flag expression, the per-file sums and the shares for one layout, built once."""
     values = F.array(*[F.col(c).cast("string") for c in columns])
-    flags = lines.select("file_name", "line_no", F.transform(values, _packed_flags).alias("_flags"))
-    once = flags.dropDuplicates(["file_name", "line_no"])
+    flags = F.transform(values, _packed_flags).alias("_flags")
     aggs = [F.count(F.lit(1)).alias("lines")]
     for ci, c in enumerate(columns):
         for ti, t in enumerate(TEST_NAMES):
             bit = F.shiftright(F.col("_flags")[ci], ti).bitwiseAND(1)
             aggs.append(F.sum(bit).alias(f"passing__{c}__{t}"))
-    per_file = once.groupBy("file_name").agg(*aggs)
     shares = [
         (F.col(f"passing__{c}__{t}").cast("double") / F.col("lines").cast("double"))
         .alias(share_col(c, t))
         for c in columns for t in TEST_NAMES
     ]
+    return flags, tuple(aggs), tuple(shares)
+
+
+def _shares(lines: DataFrame, columns: list[str]) -> DataFrame:
+    # The tests are written once, as a lambda applied to every column of the line: the plan
+    # stays the same size however wide the file is.
+    flags, aggs, shares = _profile_columns(tuple(columns))
+    once = lines.select("file_name", "line_no", flags).dropDuplicates(["file_name", "line_no"])
+    per_file = once.groupBy("file_name").agg(*aggs)
     return per_file.select("file_name", "lines", *shares)
 
 

@@ -9,6 +9,7 @@ with plain column expressions, so it stays a distributed DataFrame from start to
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,7 +99,15 @@ def _role_is(role: str):
 
 def assign_roles(profile: DataFrame, columns: list[str], scheme: RoleScheme) -> DataFrame:
     """One row per file: for every role, the column holding it, whether the header named it,
-    and whether that column passed the role's test (null for roles without a test).
+    and whether that column passed the role's test (null for roles without a test)."""
+    picks, out = _assignment_columns(tuple(columns), scheme)
+    return profile.select("*", picks.alias("_picks")).select(*out)
+
+
+@lru_cache(maxsize=64)
+def _assignment_columns(columns: tuple[str, ...], scheme: RoleScheme
+                        ) -> tuple[Column, tuple[Column, ...]]:
+    """The role-assignment expressions of one layout, built once.
 
     The tested roles are folded over in trial order with ``aggregate``; the fold carries the
     columns already taken, so each role goes to the leftmost free column that passes.
@@ -133,7 +142,6 @@ def assign_roles(profile: DataFrame, columns: list[str], scheme: RoleScheme) ->
         picks = F.aggregate(F.array(*steps), start, step)["picks"]
     else:
         picks = F.array().cast(pick_type)
-    df = profile.select("*", picks.alias("_picks"))
     out = [F.col("file_name")]
     for role in scheme.roles:
         rule = scheme.rule(role)
@@ -153,7 +161,7 @@ def assign_roles(profile: DataFrame, columns: list[str], scheme: RoleScheme) ->
         out += [holder.alias(holder_col(role)),
                 F.lit(role in by_header).alias(by_header_col(role)),
                 passed.alias(passed_col(role))]
-    return df.select(*out)
+    return picks, tuple(out)
 
 
 def roles_long(profile: DataFrame, roles: DataFrame, columns: list[str],

@@ -9,6 +9,8 @@ would be dropped, which feed the quarantine tables and the file-quality report.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,21 +58,30 @@ def _flag(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(False))
 
 
-def _role_values(feed: Feed, roles: DataFrame, role_names: tuple[str, ...],
-                 extra: tuple[str, ...] = ()) -> DataFrame:
-    """Lines with, per role, the raw text of the file's column for it (``raw__<role>``), that
-    text cleaned (``val__<role>``) and the file's role flags. Cleaning happens once here."""
-    cols = feed.columns
-    lines = feed.lines.join(broadcast_if_small(roles), "file_name")
-    out = [F.lit(feed.name).alias("feed"), F.col("file_name"), F.col("line_no"),
-           *[F.col(e) for e in extra]]
+@lru_cache(maxsize=64)
+def _role_value_columns(role_names: tuple[str, ...], cols: tuple[str, ...]) -> tuple[Column, ...]:
+    """Per role: the raw text of the file's column for it, that text cleaned, and the file's
+    role flags. Built once per layout and reused: the expressions only name columns."""
+    out: list[Column] = []
     for r in role_names:
-        raw = _raw(r, cols)
+        raw = _raw(r, list(cols))
         out += [raw.alias(f"raw__{r}"), clean_text(raw).alias(f"val__{r}"),
                 F.col(holder_col(r)).isNotNull().alias(f"has__{r}"),
                 _flag(by_header_col(r)).alias(f"header__{r}"),
                 _flag(passed_col(r)).alias(f"passed__{r}")]
-    return lines.select(*out)
+    return tuple(out)
+
+
+def _role_values(feed: Feed, roles: DataFrame, role_names: tuple[str, ...],
+                 extra: tuple[str, ...] = (), small_roles: bool = False) -> DataFrame:
+    """Lines joined to their file's roles, with ``raw__``, ``val__`` and flag columns per role.
+    Cleaning happens once here. ``small_roles`` marks a role table already known to be small
+    (it is then broadcast without counting it)."""
+    side = F.broadcast(roles) if small_roles else broadcast_if_small(roles)
+    lines = feed.lines.join(side, "file_name")
+    head = [F.lit(feed.name).alias("feed"), F.col("file_name"), F.col("line_no"),
+            *[F.col(e) for e in extra]]
+    return lines.select(*head, *_role_value_columns(role_names, tuple(feed.columns)))
 
 
 def _bad_key(role: str, pattern: str) -> Column:
@@ -83,14 +94,13 @@ def _bad_name() -> Column:
     return F.col("passed__client_name") & ~matches(F.col("val__client_name"), NAME_PATTERN)
 
 
-def judge_client_lines(feed: Feed, roles: DataFrame) -> DataFrame:
-    """Every line of a client feed in canonical form, with its drop reasons and ``kept``."""
-    v = _role_values(feed, roles, CLIENT_ROLES.roles)
+@lru_cache(maxsize=1)
+def _client_outputs() -> tuple[Column, ...]:
     name = F.col("val__client_name")
     status = F.col("val__status")
     bad_id = _bad_key("client_id", CLIENT_ID_PATTERN)
-    return v.select(
-        "feed", "file_name", "line_no",
+    return (
+        F.col("feed"), F.col("file_name"), F.col("line_no"),
         F.col("val__client_id").alias("client_id"),
         F.when(F.col("passed__client_name"), title_name(name)).otherwise(name)
         .alias("client_name"),
@@ -107,16 +117,14 @@ def judge_client_lines(feed: Feed, roles: DataFrame) -> DataFrame:
     )
 
 
-def judge_invoice_lines(feed: Feed, roles: DataFrame) -> DataFrame:
-    """Every line of an invoice feed in canonical form, with its drop reasons and ``kept``."""
-    extra = ("landed_at",) if "landed_at" in feed.lines.columns else ()
-    v = _role_values(feed, roles, INVOICE_ROLES.roles, extra)
-    landed = F.col("landed_at") if extra else F.lit(None).cast("timestamp")
+@lru_cache(maxsize=2)
+def _invoice_outputs(has_landed: bool) -> tuple[Column, ...]:
+    landed = F.col("landed_at") if has_landed else F.lit(None).cast("timestamp")
     ship = F.col("val__shipment_type")
     bad_inv = _bad_key("invoice_id", INVOICE_ID_PATTERN)
     bad_client = _bad_key("client_id", CLIENT_ID_PATTERN)
-    return v.select(
-        "feed", "file_name", "line_no",
+    return (
+        F.col("feed"), F.col("file_name"), F.col("line_no"),
         landed.alias("landed_at"),
         F.col("val__invoice_id").alias("invoice_id"),
         F.col("val__client_id").alias("client_id"),
@@ -136,6 +144,19 @@ def judge_invoice_lines(feed: Feed, roles: DataFrame) -> DataFrame:
     )
 
 
+def judge_client_lines(feed: Feed, roles: DataFrame, small_roles: bool = False) -> DataFrame:
+    """Every line of a client feed in canonical form, with its drop reasons and ``kept``."""
+    v = _role_values(feed, roles, CLIENT_ROLES.roles, small_roles=small_roles)
+    return v.select(*_client_outputs())
+
+
+def judge_invoice_lines(feed: Feed, roles: DataFrame, small_roles: bool = False) -> DataFrame:
+    """Every line of an invoice feed in canonical form, with its drop reasons and ``kept``."""
+    extra = ("landed_at",) if "landed_at" in feed.lines.columns else ()
+    v = _role_values(feed, roles, INVOICE_ROLES.roles, extra, small_roles)
+    return v.select(*_invoice_outputs(bool(extra)))
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:

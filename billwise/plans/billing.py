@@ -8,6 +8,7 @@ folder. Everything else is one lazy plan that Catalyst optimizes end to end.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,16 +40,18 @@ STANDARD_INVOICE_COLUMNS = ("file_name", "line_no") + INVOICE_COLUMNS
 class FamilyPlan:
     """Role decisions and judged lines of one family (clients or invoices)."""
 
-    def __init__(self, feeds: list[Feed], scheme: RoleScheme):
+    def __init__(self, feeds: list[Feed], scheme: RoleScheme,
+                 materialize: Callable[[DataFrame], DataFrame] = reliable_checkpoint):
         self.feeds = feeds
         self.scheme = scheme
+        self.materialize = materialize
         self._profiles: dict[str, DataFrame] = {}
         self._roles: dict[str, DataFrame] = {}
 
     def profile(self, feed: Feed) -> DataFrame:
         """Wide per-file profile, materialized once in the checkpoint folder."""
         if feed.name not in self._profiles:
-            self._profiles[feed.name] = reliable_checkpoint(profile_wide(feed))
+            self._profiles[feed.name] = self.materialize(profile_wide(feed))
         return self._profiles[feed.name]
 
     def roles(self, feed: Feed) -> DataFrame:
@@ -66,16 +69,19 @@ class FamilyPlan:
     def judged(self) -> DataFrame:
         """Every feed row (copies included) in canonical form with its drop reasons."""
         judge = judge_client_lines if self.scheme is CLIENT_ROLES else judge_invoice_lines
-        return union_all([judge(f, self.roles(f)) for f in self.feeds])
+        small = self.materialize is not reliable_checkpoint
+        return union_all([judge(f, self.roles(f), small) for f in self.feeds])
 
     def judged_lines(self) -> DataFrame:
         """As ``judged`` but one row per (file_name, line_no)."""
         return self.judged().dropDuplicates(["file_name", "line_no"])
 
 
-def standardized_lines(feeds: list[Feed], scheme: RoleScheme, distinct: bool = True) -> DataFrame:
+def standardized_lines(feeds: list[Feed], scheme: RoleScheme, distinct: bool = True,
+                       materialize: Callable[[DataFrame], DataFrame] = reliable_checkpoint
+                       ) -> DataFrame:
     """Kept, canonical lines of the given feeds, with roles judged per file of those feeds."""
-    plan = FamilyPlan(feeds, scheme)
+    plan = FamilyPlan(feeds, scheme, materialize)
     judged = plan.judged_lines() if distinct else plan.judged()
     columns = STANDARD_CLIENT_COLUMNS if scheme is CLIENT_ROLES else STANDARD_INVOICE_COLUMNS
     return judged.filter("kept").select(*columns)

@@ -70,9 +70,11 @@ def _packed_flags(value: Column) -> Column:
 @lru_cache(maxsize=64)
 def _profile_columns(columns: tuple[str, ...]) -> tuple[Column, tuple[Column, ...],
                                                          tuple[Column, ...]]:
-    """The flag expression, the per-file sums and the shares for one layout, built once."""
-    values = F.array(*[F.col(c).cast("string") for c in columns])
-    flags = F.transform(values, _packed_flags).alias("_flags")
+    """The flag expression, the per-file sums and the shares for one layout, built once.
+
+    Each column's tests are separate expressions so the whole projection is compiled by
+    whole-stage code generation."""
+    flags = F.array(*[_packed_flags(F.col(c).cast("string")) for c in columns]).alias("_flags")
     aggs = [F.count(F.lit(1)).alias("lines")]
     for ci, c in enumerate(columns):
         for ti, t in enumerate(TEST_NAMES):
@@ -87,8 +89,6 @@ def _profile_columns(columns: tuple[str, ...]) -> tuple[Column, tuple[Column, ..
 
 
 def _shares(lines: DataFrame, columns: list[str]) -> DataFrame:
-    # The tests are written once, as a lambda applied to every column of the line: the plan
-    # stays the same size however wide the file is.
     flags, aggs, shares = _profile_columns(tuple(columns))
     once = lines.select("file_name", "line_no", flags).dropDuplicates(["file_name", "line_no"])
     per_file = once.groupBy("file_name").agg(*aggs)

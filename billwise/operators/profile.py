@@ -57,47 +57,56 @@ def share_col(column: str, test: str) -> str:
     return f"share__{column}__{test}"
 
 
-def _packed_flags(value: Column) -> Column:
-    """All test results of one raw value as bits of one integer (bit i = TEST_NAMES[i])."""
+def _packed_flags(value: Column, tests: tuple[str, ...] = TEST_NAMES) -> Column:
+    """Test results of one raw value as bits of one integer (bit i = TEST_NAMES[i])."""
     v = clean_text(value)
-    packed = None
-    for i, test in enumerate(TESTS.values()):
-        bit = F.when(test(v), F.lit(1 << i)).otherwise(F.lit(0))
-        packed = bit if packed is None else packed + bit
+    packed = F.lit(0)
+    for i, name in enumerate(TEST_NAMES):
+        if name in tests:
+            packed = packed + F.when(TESTS[name](v), F.lit(1 << i)).otherwise(F.lit(0))
     return packed
 
 
+Needed = tuple[tuple[str, tuple[str, ...]], ...]
+
+
+def all_tests(columns: list[str]) -> Needed:
+    return tuple((c, TEST_NAMES) for c in columns)
+
+
 @lru_cache(maxsize=64)
-def _profile_columns(columns: tuple[str, ...]) -> tuple[Column, tuple[Column, ...],
-                                                         tuple[Column, ...]]:
+def _profile_columns(needed: Needed) -> tuple[Column, tuple[Column, ...], tuple[Column, ...]]:
     """The flag expression, the per-file sums and the shares for one layout, built once.
 
     Each column's tests are separate expressions so the whole projection is compiled by
     whole-stage code generation."""
-    flags = F.array(*[_packed_flags(F.col(c).cast("string")) for c in columns]).alias("_flags")
+    flags = F.array(*[_packed_flags(F.col(c).cast("string"), tests)
+                      for c, tests in needed]).alias("_flags")
     aggs = [F.count(F.lit(1)).alias("lines")]
-    for ci, c in enumerate(columns):
+    for ci, (c, tests) in enumerate(needed):
         for ti, t in enumerate(TEST_NAMES):
-            bit = F.shiftright(F.col("_flags")[ci], ti).bitwiseAND(1)
-            aggs.append(F.sum(bit).alias(f"passing__{c}__{t}"))
+            if t in tests:
+                bit = F.shiftright(F.col("_flags")[ci], ti).bitwiseAND(1)
+                aggs.append(F.sum(bit).alias(f"passing__{c}__{t}"))
     shares = [
         (F.col(f"passing__{c}__{t}").cast("double") / F.col("lines").cast("double"))
         .alias(share_col(c, t))
-        for c in columns for t in TEST_NAMES
+        for c, tests in needed for t in TEST_NAMES if t in tests
     ]
     return flags, tuple(aggs), tuple(shares)
 
 
-def _shares(lines: DataFrame, columns: list[str]) -> DataFrame:
-    flags, aggs, shares = _profile_columns(tuple(columns))
+def _shares(lines: DataFrame, columns: list[str], needed: Needed | None = None) -> DataFrame:
+    flags, aggs, shares = _profile_columns(needed or all_tests(columns))
     once = lines.select("file_name", "line_no", flags).dropDuplicates(["file_name", "line_no"])
     per_file = once.groupBy("file_name").agg(*aggs)
     return per_file.select("file_name", "lines", *shares)
 
 
-def profile_wide(feed: Feed) -> DataFrame:
-    """One row per feed file: ``lines`` and a ``share__<column>__<test>`` for every pair."""
-    return _shares(feed.lines, feed.columns)
+def profile_wide(feed: Feed, needed: Needed | None = None) -> DataFrame:
+    """One row per feed file: ``lines`` and a ``share__<column>__<test>`` for every column and
+    test, or only for the (column, tests) pairs in ``needed``."""
+    return _shares(feed.lines, feed.columns, needed)
 
 
 def sampled_profile_wide(feed: Feed, sample_lines: int = SAMPLE_LINES,

@@ -77,6 +77,29 @@ INVOICE_ROLES = RoleScheme(
 )
 
 
+def needed_tests(columns: list[str], scheme: RoleScheme) -> tuple[tuple[str, tuple[str, ...]], ...]:
+    """The (column, tests) pairs role assignment reads: a column named after a role needs only
+    that role's test; every other column needs the tests of the roles it could take."""
+    held = {c for c in columns if c in scheme.header_roles}
+    free_tests = tuple(dict.fromkeys(r.test for r in scheme.tested if r.role not in held))
+    out = []
+    for c in columns:
+        if c in held:
+            rule = scheme.rule(c)
+            out.append((c, (rule.test,) if rule else ()))
+        else:
+            out.append((c, free_tests))
+    return tuple(out)
+
+
+def _can_hold(column: str, role: str, columns: tuple[str, ...] | list[str],
+              scheme: RoleScheme) -> bool:
+    held = {c for c in columns if c in scheme.header_roles}
+    if role in held:
+        return column == role
+    return column not in held
+
+
 def holder_col(role: str) -> str:
     return f"holder__{role}"
 
@@ -156,8 +179,12 @@ def _assignment_columns(columns: tuple[str, ...], scheme: RoleScheme
         else:
             passed = None
             for c in columns:
+                if not _can_hold(c, role, columns, scheme):
+                    continue
                 p = _passes(c, rule)
                 passed = F.when(holder == c, p) if passed is None else passed.when(holder == c, p)
+            if passed is None:
+                passed = F.lit(None).cast("boolean")
         out += [holder.alias(holder_col(role)),
                 F.lit(role in by_header).alias(by_header_col(role)),
                 passed.alias(passed_col(role))]
@@ -175,10 +202,12 @@ def roles_long(profile: DataFrame, roles: DataFrame, columns: list[str],
         for r in scheme.roles:
             hit = F.col(holder_col(r)) == c
             role = F.when(hit, F.lit(r)) if role is None else role.when(hit, F.lit(r))
-        passed = None
+        passed = F.lit(None).cast("boolean")
         for rule in scheme.tested:
+            if not _can_hold(c, rule.role, columns, scheme):
+                continue
             p = F.when(F.col(holder_col(rule.role)) == c, _passes(c, rule))
-            passed = p if passed is None else F.coalesce(passed, p)
+            passed = F.coalesce(passed, p)
         entries.append(F.struct(
             F.lit(c).alias("column_name"),
             role.alias("role"),

@@ -21,6 +21,7 @@ from billwise.operators.roles import (
     INVOICE_ROLES,
     RoleScheme,
     assign_roles,
+    needed_tests,
     roles_long,
 )
 from billwise.operators.standardize import (
@@ -51,7 +52,8 @@ class FamilyPlan:
     def profile(self, feed: Feed) -> DataFrame:
         """Wide per-file profile, materialized once in the checkpoint folder."""
         if feed.name not in self._profiles:
-            self._profiles[feed.name] = self.materialize(profile_wide(feed))
+            needed = needed_tests(feed.columns, self.scheme)
+            self._profiles[feed.name] = self.materialize(profile_wide(feed, needed))
         return self._profiles[feed.name]
 
     def roles(self, feed: Feed) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from billwise.llm import exact_dedup, mixing, sharding
+from billwise.llm import exact_dedup, licenses, mixing, pii, sharding
 from billwise.llm.text import read_table
 
 
@@ -24,3 +25,30 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """The shard that each document is placed on."""
     return sharding.assign_shards(read_table(spark, root, "documents")
                                   .select("doc_id", "text")).drop("text")
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Counts, positions and highest score of the personal data in each document."""
+    found = pii.find_personal_data(read_table(spark, root, "documents").select("doc_id", "text"))
+    of = lambda kind: F.filter("spans", lambda s: s["kind"] == kind)
+    base = F.filter("spans", lambda s: s["order"] < len(pii.BASE_KINDS))
+    return found.select(
+        "doc_id",
+        *[F.size(of(k.name)).cast("long").alias(f"n_{k.name}") for k in pii.BASE_KINDS],
+        F.sha2(pii.spans_as_text(base), 256).alias("base_sha256"),
+        pii.spans_as_text(F.col("spans")).alias("spans"),
+        F.array_max(F.transform("spans", lambda s: s["score"])).alias("top_score"))
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Where licence phrases stand in each document, and the licences that it names."""
+    found = licenses.find_licences(read_table(spark, root, "documents").select("doc_id", "text"))
+    base = F.filter("places", lambda p: p["base"])
+    starts = F.transform(base, lambda p: p["start"].cast("long"))
+    return found.select(
+        "doc_id", "n_words", F.size(base).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        licenses.label_list(base).alias("base_labels"),
+        licenses.label_list(F.col("places")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("places", lambda p: p["share"])), F.lit(0.0))
+        .alias("score"))

@@ -21,8 +21,12 @@ from pyspark.sql import functions as F
 from billwise.llm.text import ascii_lower
 from billwise.session import reliable_checkpoint, scratch_path
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# State on disk, without the megabytes that RocksDB otherwise reserves ahead per partition.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 # Input of one micro-batch; bounds what a restart has to do again.
 BATCH_BYTES = 64 * 2 ** 30
 
@@ -59,15 +63,17 @@ def track_digests(spark: SparkSession, path: str, digest: Callable[[Column], Col
     def store(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{changes}/batch={number}")
 
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         query = (state.writeStream.outputMode("update").foreachBatch(store)
                  .option("checkpointLocation", f"{state_dir}/progress")
                  .trigger(availableNow=True).start())
         query.awaitTermination()
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     # Counts only grow, so the latest entry of a digest is the largest.
     latest = (spark.read.schema("digest string, group_size long, holder struct<doc_id: long, "
                                 "file: string, row: long>, batch int").parquet(changes)

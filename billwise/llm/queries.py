@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billwise.llm import exact_dedup, licenses, mixing, pii, sharding
+from billwise.llm import (decontaminate, exact_dedup, language, licenses, line_dedup, mixing, pii,
+                          sharding)
 from billwise.llm.text import read_table
 
 
@@ -52,3 +53,23 @@ def licence_notices(spark: SparkSession, root: str) -> DataFrame:
         licenses.label_list(F.col("places")).alias("labels"),
         F.coalesce(F.array_max(F.transform("places", lambda p: p["share"])), F.lit(0.0))
         .alias("score"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold items of the benchmark, with the number of edits to each."""
+    return decontaminate.find_leaks(read_table(spark, root, "documents"),
+                                    read_table(spark, root, "benchmark"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, learned from the labelled documents."""
+    return (language.identify_languages(read_table(spark, root, "documents"))
+            .select("doc_id", "held_out", F.col("language.lang").alias("lang_pred"),
+                    "language.score", "language.rejected"))
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines each document loses because other documents repeat them."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    left = line_dedup.drop_repeated_lines(docs, line_dedup.file_batches(docs))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billwise.llm import (decontaminate, exact_dedup, language, licenses, line_dedup, mixing, pii,
-                          sharding)
+from billwise.llm import (decontaminate, exact_dedup, language, licenses, line_dedup, mixing,
+                          near_dedup, pii, sharding)
 from billwise.llm.text import read_table
 
 
@@ -73,3 +73,8 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     left = line_dedup.drop_repeated_lines(docs, line_dedup.file_batches(docs))
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that are nearly the same, and the one of each that stays."""
+    return near_dedup.group_near_copies(read_table(spark, root, "documents"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwise.llm import (decontaminate, exact_dedup, language, licenses, line_dedup, mixing,
-                          near_dedup, pii, sharding)
+                          near_dedup, pii, sharding, web_text)
 from billwise.llm.text import read_table
 
 
@@ -78,3 +78,9 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that are nearly the same, and the one of each that stays."""
     return near_dedup.group_near_copies(read_table(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return (web_text.extract_text(read_table(spark, root, "pages"))
+            .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))

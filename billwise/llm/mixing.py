@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwise.llm.text import WORD, identity_hash, word_count
-from billwise.session import reliable_checkpoint
+from billwise.session import broadcast_if_small, reliable_checkpoint
 
 SOURCE_WEIGHTS = (5, 2, 1)
 # Words of the mix, as a share of all words, and the most often a source may be repeated.
@@ -103,7 +103,7 @@ def mixing_rules(sized: DataFrame, bucket_rows: int = BUCKET_ROWS, **targets) ->
     place = 1 - F.exp(-F.col("sampling_key") * LEAST_QUALITY)
     keyed = (
         sized.select(F.col("source").alias("_source"), "size", "sampling_key")
-        .join(rules.select("source", "_rest", "_rows"),
+        .join(broadcast_if_small(rules.select("source", "_rest", "_rows")),
               F.col("_source").eqNullSafe(F.col("source")))
         .withColumn("_bucket", F.floor(place * F.ceil(F.col("_rows") / bucket_rows)))
         .select("source", "_rest", "_bucket", "size", "sampling_key"))
@@ -120,8 +120,9 @@ def mixing_rules(sized: DataFrame, bucket_rows: int = BUCKET_ROWS, **targets) ->
         .withColumn("_upto", F.col("_start") + F.sum("size").over(within))
         .filter((F.col("_upto") - F.col("size") / 2 <= F.col("_rest")) & (F.col("_rest") > 0))
         .groupBy(F.col("source").alias("_source")).agg(F.max("sampling_key").alias("cut_key")))
-    return (rules.join(cuts, F.col("source").eqNullSafe(F.col("_source")), "left")
-            .select("source", "source_size", "target", "epochs", "cut_key"))
+    return reliable_checkpoint(
+        rules.join(cuts, F.col("source").eqNullSafe(F.col("_source")), "left")
+        .select("source", "source_size", "target", "epochs", "cut_key"))
 
 
 def apply_rules(sized: DataFrame, rules: DataFrame) -> DataFrame:
@@ -131,7 +132,7 @@ def apply_rules(sized: DataFrame, rules: DataFrame) -> DataFrame:
     extra = ("source_size", "target", "copies", "taken")
     kept = [c for c in sized.columns if c not in extra]
     return (sized.select(*kept)
-            .join(rules.withColumnRenamed("source", "_source"),
+            .join(broadcast_if_small(rules.withColumnRenamed("source", "_source")),
                   F.col("source").eqNullSafe(F.col("_source")))
             .withColumn("copies", F.col("epochs") + once_more)
             .withColumn("taken", F.col("copies") * F.col("size"))

@@ -45,7 +45,7 @@ def least_distance(pattern: str, text: str, most: int) -> int:
     for i, c in enumerate(pattern):
         places[c] = places.get(c, 0) | 1 << i
     full, top = (1 << length) - 1, 1 << (length - 1)
-    up, down, score, best = full, 0, length, most + 1
+    up, down, score, best = full, 0, length, min(length, most + 1)
     for c in text:
         same = places.get(c, 0)
         diagonal = ((((same & up) + up) ^ up) | same | down) & full
@@ -88,6 +88,8 @@ class ItemIndex:
 
     def find(self, text: str) -> list[tuple[int, int]]:
         """(item, edits) of every item that stands in ``text``."""
+        if not self.items:
+            return []
         tried: set[tuple[int, int]] = set()
         best: dict[int, int] = {}
         for end, (length, owners) in self._built().iter(text):

@@ -22,6 +22,7 @@ _MON = "(?:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)"
 ISO = (r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}"
        r"(?:[ T]\d{1,2}:\d{1,2}(?::\d{1,2}(?:\.\d+)?)?(?:Z|[+-]\d{2}:\d{2})?)?$")
 ISO_OFFSET = r"(?:Z|[+-]\d{2}:\d{2})$"
+_NO_SECONDS = r"([ T]\d{1,2}:\d{1,2})(Z|[+-]\d{2}:\d{2})$"
 LAYOUTS = (
     (r"^\d{1,2}/\d{1,2}/(?!0000)\d{4}$", "M/d/yyyy"),
     (r"^\d{1,2}/\d{1,2}/\d{2}$", "M/d/yy"),
@@ -47,7 +48,8 @@ def utc_date(ts: Column | str) -> Column:
 
 
 def _iso_date(v: Column) -> Column:
-    with_offset = utc_date(v.try_cast("timestamp"))
+    # A cast reads an offset only after seconds.
+    with_offset = utc_date(F.regexp_replace(v, _NO_SECONDS, "$1:00$2").try_cast("timestamp"))
     local = v.try_cast("timestamp_ntz").cast("date")
     return F.when(v.rlike(ISO_OFFSET), with_offset).otherwise(local)
 

@@ -1,10 +1,7 @@
 """Linking client ids that share a cleaned name into groups of likely duplicates.
 
-Ids and names form a bipartite graph; groups are its connected components. Components are
-found by min-label propagation: every id starts with its own id as label, each name takes the
-smallest label of its ids, each id the smallest label of its names, until nothing changes.
-Each round is two aggregates with partial aggregation (a very common name costs one partial
-row per task), and labels are checkpointed every round so lineage stays short.
+Each name links its ids to the smallest of them, so a very common name costs one link per id
+rather than one per pair; groups are the connected components of these links.
 """
 
 from __future__ import annotations
@@ -12,27 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billwise.session import reliable_checkpoint
+from billwise.operators.components import connected_components
 
-# Safety stop for propagation rounds; real name graphs converge in a handful.
-MAX_ROUNDS = 100
 
-
-def connected_ids(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_ids(edges: DataFrame) -> DataFrame:
     """Component label (smallest id) for every id of an (id, key) edge list."""
-    edges = reliable_checkpoint(edges.select("id", "key").distinct())
-    labels = reliable_checkpoint(edges.groupBy("id").agg(F.col("id").alias("label")))
-    for _ in range(max_rounds):
-        key_labels = (edges.join(labels, "id").groupBy("key")
-                      .agg(F.min("label").alias("label")))
-        new = reliable_checkpoint(edges.join(key_labels, "key").groupBy("id")
-                                  .agg(F.min("label").alias("label")))
-        changed = (new.join(labels.withColumnRenamed("label", "_old"), "id")
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
+    least = edges.groupBy("key").agg(F.min("id").alias("_least"))
+    return (connected_components(edges.join(least, "key").select("id", "_least"))
+            .select(F.col("node").alias("id"), F.col("component").alias("label")))
 
 
 def shared_name_client_groups(standardized_clients: DataFrame) -> DataFrame:
@@ -40,7 +24,7 @@ def shared_name_client_groups(standardized_clients: DataFrame) -> DataFrame:
     two or more ids."""
     edges = (standardized_clients
              .filter(F.col("client_id").isNotNull() & F.col("client_name").isNotNull())
-             .select(F.col("client_id").alias("id"), F.col("client_name").alias("key")))
+             .select(F.col("client_id").alias("id"), F.col("client_name").alias("key")).distinct())
     labels = connected_ids(edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (labels.join(sizes, "label").filter(F.col("group_size") >= 2)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from billwise.functions.dates import utc_date
 from billwise.operators.merge import line_order
-from billwise.sources.feeds import Feed
+from billwise.sources.feeds import Feed, distinct_lines
 
 # An invoice line is late when it lands more than this many days after its billing date.
 LATE_AFTER_DAYS = 45
@@ -28,24 +28,25 @@ def duplicate_line_report(feeds: list[Feed]) -> DataFrame:
     return out
 
 
-def invalid_key_rows(judged_lines: DataFrame) -> DataFrame:
-    """One row per distinct line and id role that failed its pattern."""
+def invalid_key_rows(judged: DataFrame) -> DataFrame:
+    """One row per distinct line and id role that failed its pattern; ``judged`` may hold
+    copies of lines."""
     failures = F.array(
         F.when(F.col("bad_client_id"), F.struct(F.lit("client_id").alias("role"),
                                                 F.col("raw_client_id").alias("raw_value"))),
         F.when(F.col("bad_invoice_id"), F.struct(F.lit("invoice_id").alias("role"),
                                                  F.col("raw_invoice_id").alias("raw_value"))),
     )
-    bad = judged_lines.filter(F.col("bad_client_id") | F.col("bad_invoice_id"))
+    bad = distinct_lines(judged.filter(F.col("bad_client_id") | F.col("bad_invoice_id")))
     return (bad.select("feed", "file_name", "line_no", F.explode(failures).alias("f"))
             .filter(F.col("f").isNotNull())
             .select("feed", "file_name", "line_no", "f.role", "f.raw_value"))
 
 
-def invalid_name_rows(judged_lines: DataFrame) -> DataFrame:
-    """Distinct lines dropped only for their name."""
-    return (judged_lines
-            .filter(F.col("bad_name") & ~F.col("bad_client_id") & ~F.col("bad_invoice_id"))
+def invalid_name_rows(judged: DataFrame) -> DataFrame:
+    """Distinct lines dropped only for their name; ``judged`` may hold copies of lines."""
+    bad = F.col("bad_name") & ~F.col("bad_client_id") & ~F.col("bad_invoice_id")
+    return (distinct_lines(judged.filter(bad))
             .select("feed", "file_name", "line_no", F.col("raw_name").alias("raw_value")))
 
 
@@ -74,14 +75,16 @@ def feed_file_quality(raw_feeds: list[Feed], judged_lines: DataFrame,
                     "dropped_id", "dropped_name", "kept", "null_date", "null_total"))
 
 
-def late_invoice_rows(judged_invoice_lines: DataFrame,
+def late_invoice_rows(judged_invoices: DataFrame,
                       after_days: int = LATE_AFTER_DAYS) -> DataFrame:
-    """Kept invoice lines whose file landed more than ``after_days`` after the billing date."""
+    """Distinct kept invoice lines whose file landed more than ``after_days`` after the billing
+    date; ``judged_invoices`` may hold copies of lines."""
     days = F.datediff(utc_date("landed_at"), F.col("start_date"))
-    return (judged_invoice_lines.filter(F.col("kept") & F.col("start_date").isNotNull())
+    late = (judged_invoices.filter(F.col("kept") & F.col("start_date").isNotNull())
             .select("file_name", "line_no", "invoice_id", "client_id", "start_date",
                     "landed_at", days.cast("int").alias("days_late"))
             .filter(F.col("days_late") > after_days))
+    return distinct_lines(late)
 
 
 def client_attribute_conflicts(standardized_clients: DataFrame) -> DataFrame:

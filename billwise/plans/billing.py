@@ -32,7 +32,7 @@ from billwise.operators.standardize import (
     union_all,
 )
 from billwise.session import prepare, reliable_checkpoint
-from billwise.sources.feeds import CLIENT_FEEDS, INVOICE_FEEDS, Feed, read_feeds
+from billwise.sources.feeds import CLIENT_FEEDS, INVOICE_FEEDS, Feed, read_feeds, distinct_lines
 
 STANDARD_CLIENT_COLUMNS = ("file_name", "line_no") + CLIENT_COLUMNS
 STANDARD_INVOICE_COLUMNS = ("file_name", "line_no") + INVOICE_COLUMNS
@@ -76,17 +76,20 @@ class FamilyPlan:
 
     def judged_lines(self) -> DataFrame:
         """As ``judged`` but one row per (file_name, line_no)."""
-        return self.judged().dropDuplicates(["file_name", "line_no"])
+        return distinct_lines(self.judged())
+
+    def kept(self, columns: tuple[str, ...], distinct: bool) -> DataFrame:
+        """The standardized lines. Copies are equal, so only kept lines are de-duplicated."""
+        lines = self.judged().filter("kept").select(*columns)
+        return distinct_lines(lines) if distinct else lines
 
 
 def standardized_lines(feeds: list[Feed], scheme: RoleScheme, distinct: bool = True,
                        materialize: Callable[[DataFrame], DataFrame] = reliable_checkpoint
                        ) -> DataFrame:
     """Kept, canonical lines of the given feeds, with roles judged per file of those feeds."""
-    plan = FamilyPlan(feeds, scheme, materialize)
-    judged = plan.judged_lines() if distinct else plan.judged()
     columns = STANDARD_CLIENT_COLUMNS if scheme is CLIENT_ROLES else STANDARD_INVOICE_COLUMNS
-    return judged.filter("kept").select(*columns)
+    return FamilyPlan(feeds, scheme, materialize).kept(columns, distinct)
 
 
 class BillingSources:
@@ -107,12 +110,10 @@ class BillingSources:
     # Standardized lines -------------------------------------------------------------------
 
     def standardized_clients(self, distinct: bool = True) -> DataFrame:
-        judged = self.clients.judged_lines() if distinct else self.clients.judged()
-        return judged.filter("kept").select(*STANDARD_CLIENT_COLUMNS)
+        return self.clients.kept(STANDARD_CLIENT_COLUMNS, distinct)
 
     def standardized_invoices(self, distinct: bool = True) -> DataFrame:
-        judged = self.invoices.judged_lines() if distinct else self.invoices.judged()
-        return judged.filter("kept").select(*STANDARD_INVOICE_COLUMNS)
+        return self.invoices.kept(STANDARD_INVOICE_COLUMNS, distinct)
 
     # Merged tables ------------------------------------------------------------------------
 

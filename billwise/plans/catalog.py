@@ -173,18 +173,18 @@ _DROP_REASONS = ("feed", "file_name", "line_no", "bad_client_id", "bad_invoice_i
                  "raw_client_id", "raw_invoice_id", "raw_name")
 
 
-def _judged_lines(b: BillingSources) -> DataFrame:
+def _judged(b: BillingSources) -> DataFrame:
     """Drop reasons of every distinct line of both families."""
-    return (b.clients.judged_lines().select(*_DROP_REASONS)
-            .unionByName(b.invoices.judged_lines().select(*_DROP_REASONS)))
+    return (b.clients.judged().select(*_DROP_REASONS)
+            .unionByName(b.invoices.judged().select(*_DROP_REASONS)))
 
 
 def invalid_key_rows(spark: SparkSession, root: str) -> DataFrame:
-    return quality.invalid_key_rows(_judged_lines(BillingSources(spark, root)))
+    return quality.invalid_key_rows(_judged(BillingSources(spark, root)))
 
 
 def invalid_name_rows(spark: SparkSession, root: str) -> DataFrame:
-    return quality.invalid_name_rows(_judged_lines(BillingSources(spark, root)))
+    return quality.invalid_name_rows(_judged(BillingSources(spark, root)))
 
 
 def duplicate_line_report(spark: SparkSession, root: str) -> DataFrame:
@@ -200,7 +200,7 @@ def feed_file_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_invoice_rows(spark: SparkSession, root: str) -> DataFrame:
-    return quality.late_invoice_rows(BillingSources(spark, root).invoices.judged_lines())
+    return quality.late_invoice_rows(BillingSources(spark, root).invoices.judged())
 
 
 def client_attribute_conflicts(spark: SparkSession, root: str) -> DataFrame:

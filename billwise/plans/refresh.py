@@ -52,8 +52,8 @@ def full_refresh(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     save("Quarantine", "Malformed_Lines", landing.malformed_line_quarantine(manifest, lines))
 
     b = BillingSources(spark, root)
-    judged = (b.clients.judged_lines().select(*_REASONS)
-              .unionByName(b.invoices.judged_lines().select(*_REASONS)))
+    judged = (b.clients.judged().select(*_REASONS)
+              .unionByName(b.invoices.judged().select(*_REASONS)))
     save("Quarantine", "Invalid_Key_Rows", quality.invalid_key_rows(judged))
     save("Quarantine", "Invalid_Name_Rows", quality.invalid_name_rows(judged))
 

@@ -39,14 +39,14 @@ def test_growth_compares_with_previous_billed_month(spark):
     assert each[2] == (Decimal("0.00"), 0.0)
 
 
-def test_growth_of_published_series(spark):
+def test_growth_rises_and_falls(spark):
     m = _model(spark, [
         ("A00001", "Acme Llc", f"INV-000000{i}", dt.date(2024, i, 1), Decimal(t), "GROUND")
-        for i, t in ((1, "14832.87"), (2, "94097.94"), (3, "87691.18"))
+        for i, t in ((1, "1000.00"), (2, "1250.00"), (3, "1000.00"))
     ])
     rows = A.monthly_growth(m).collect()
-    assert [r.mom_delta for r in rows] == [Decimal("0.00"), Decimal("79265.07"), Decimal("-6406.76")]
-    assert [round(r.mom_growth_pct, 2) for r in rows] == [0.0, 534.39, -6.81]
+    assert [r.mom_delta for r in rows] == [Decimal("0.00"), Decimal("250.00"), Decimal("-250.00")]
+    assert [round(r.mom_growth_pct, 2) for r in rows] == [0.0, 25.0, -20.0]
 
 
 def test_empty_model_gives_no_growth_rows(spark):

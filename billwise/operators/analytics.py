@@ -1,10 +1,11 @@
-"""Revenue analyses over the billing model.
+"""Revenue analyses over merged invoices and merged clients.
 
 All measures are sums in decimal arithmetic, exact until the final cast; percentages are
-computed in double from the exact decimals. Every analysis is one aggregate with map-side
-partial aggregation, so a client holding a large share of the invoices costs one partial row
-per task rather than a hot partition. The pricing scenarios are computed as extra sums of
-the same aggregate instead of a self-join.
+computed in double from the exact decimals. Invoices are summed per client first, with map-side
+partial aggregation, and only the sums (one row per client, or per client and month) meet the
+client names. A client holding a large share of the invoices so costs one partial row per task,
+and no join ever carries invoice rows. The pricing scenarios are extra sums of the same
+aggregate instead of a self-join.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwise.functions.dates import year_month
-from billwise.functions.values import DEFAULT_RATES, DEFAULT_RECODE, discount_rate, recode
+from billwise.functions.text import clean_text
+from billwise.functions.values import DEFAULT_RECODE, discount_rate, recode
+from billwise.session import reliable_checkpoint
 
 TOTAL_TYPE = "decimal(38,2)"
 PRICED_TYPE = "decimal(38,3)"
@@ -36,9 +39,18 @@ SAVINGS_PERCENT_OVER = 50
 SAVINGS_AMOUNT_OVER = 500_000
 
 
-def billed(model: DataFrame) -> DataFrame:
-    """Model rows that belong to a known, named client; others fall out of every extract."""
-    return model.filter(F.col("client_id").isNotNull() & F.col("client_name").isNotNull())
+def with_names(sums: DataFrame, clients: DataFrame) -> DataFrame:
+    """Per-client sums with the client's name; unknown and unnamed clients fall out of every
+    extract. ``clients`` has one row per ``client_id``."""
+    names = clients.select("client_id", "client_name").filter(F.col("client_name").isNotNull())
+    return sums.join(names, "client_id")
+
+
+def _sums(invoices: DataFrame, clients: DataFrame, **measures: Column) -> DataFrame:
+    """One row per named client with the given aggregates over its invoices."""
+    sums = (invoices.filter(F.col("client_id").isNotNull()).groupBy("client_id")
+            .agg(*[c.alias(name) for name, c in measures.items()]))
+    return with_names(sums, clients).select("client_id", "client_name", *measures)
 
 
 def _sum_or_zero(c: Column, type_: str) -> Column:
@@ -64,47 +76,43 @@ def top(df: DataFrame, k: int = 5, measure: str = "total") -> DataFrame:
     return by_total_desc(df, measure).limit(k)
 
 
-def client_totals(model: DataFrame) -> DataFrame:
-    totals = (billed(model).groupBy("client_id", "client_name")
-              .agg(_sum_or_zero(F.col("total"), TOTAL_TYPE).alias("total")))
-    return by_total_desc(totals)
+def client_totals(invoices: DataFrame, clients: DataFrame) -> DataFrame:
+    return by_total_desc(_sums(invoices, clients, total=_sum_or_zero(F.col("total"), TOTAL_TYPE)))
 
 
-def discounted_totals(model: DataFrame, rates: dict[str, str] | None = None) -> DataFrame:
+def discounted_totals(invoices: DataFrame, clients: DataFrame,
+                      rates: dict[str, str] | None = None) -> DataFrame:
     discounted = priced(F.col("total"), F.col("shipment_type"), rates)
-    totals = (billed(model).groupBy("client_id", "client_name")
-              .agg(_sum_or_zero(discounted, PRICED_TYPE).alias("total")))
-    return by_total_desc(totals)
+    return by_total_desc(_sums(invoices, clients, total=_sum_or_zero(discounted, PRICED_TYPE)))
 
 
-def compare_scenarios(model: DataFrame, rates: dict[str, str] | None = None) -> DataFrame:
+def compare_scenarios(invoices: DataFrame, clients: DataFrame,
+                      rates: dict[str, str] | None = None) -> DataFrame:
     """Plain and discounted totals side by side.
 
-    Both totals come from the same billed rows and the same groups, so one aggregate with two
+    Both totals come from the same invoices and the same groups, so one aggregate with two
     sums lines them up without joining two aggregates.
     """
     discounted = priced(F.col("total"), F.col("shipment_type"), rates)
-    sums = (billed(model).groupBy("client_id", "client_name")
-            .agg(_sum_or_zero(F.col("total"), TOTAL_TYPE).alias("total"),
-                 _sum_or_zero(discounted, PRICED_TYPE).alias("discounted_total")))
-    return sums.select("client_id", "client_name", "total", "discounted_total",
-                       (F.col("total") - F.col("discounted_total")).cast(PRICED_TYPE)
+    sums = _sums(invoices, clients, total=_sum_or_zero(F.col("total"), TOTAL_TYPE),
+                 discounted_total=_sum_or_zero(discounted, PRICED_TYPE))
+    return sums.select("*", (F.col("total") - F.col("discounted_total")).cast(PRICED_TYPE)
                        .alias("difference"))
 
 
-def invoice_discounts(model: DataFrame, rates: dict[str, str] | None = None) -> DataFrame:
+def invoice_discounts(invoices: DataFrame, rates: dict[str, str] | None = None) -> DataFrame:
     rate = discount_rate(F.col("shipment_type"), rates)
-    return model.select(
+    return invoices.select(
         "invoice_id", "client_id", "shipment_type", "total",
         rate.alias("rate"),
         (F.col("total") * rate).cast(PRICED_TYPE).alias("discounted_total"),
     )
 
 
-def reclassified_invoice_prices(model: DataFrame, rates: dict[str, str] | None = None,
+def reclassified_invoice_prices(invoices: DataFrame, rates: dict[str, str] | None = None,
                                 rule: tuple[str, str] = DEFAULT_RECODE) -> DataFrame:
     new_type = recode(F.col("shipment_type"), *rule)
-    return model.select(
+    return invoices.select(
         "invoice_id", "client_id", "shipment_type",
         new_type.alias("new_shipment_type"),
         "total",
@@ -118,17 +126,17 @@ def _savings_columns(old: Column, new: Column) -> list[Column]:
             percent_of(savings, old).alias("percent_savings")]
 
 
-def savings_rate_sweep(model: DataFrame, scenarios: dict[str, dict[str, str]] | None = None,
+def savings_rate_sweep(invoices: DataFrame, clients: DataFrame,
+                       scenarios: dict[str, dict[str, str]] | None = None,
                        rule: tuple[str, str] = DEFAULT_RECODE) -> DataFrame:
     """Reclassification savings per client under several rate sets, from one aggregate."""
     scenarios = RATE_SCENARIOS if scenarios is None else scenarios
     new_type = recode(F.col("shipment_type"), *rule)
-    aggs = [_sum_or_zero(F.col("total"), PRICED_TYPE).alias("_old")]
     names = list(scenarios)
-    for i, name in enumerate(names):
-        aggs.append(_sum_or_zero(priced(F.col("total"), new_type, scenarios[name]), PRICED_TYPE)
-                    .alias(f"_new{i}"))
-    sums = billed(model).groupBy("client_id", "client_name").agg(*aggs)
+    repriced = {f"_new{i}": _sum_or_zero(priced(F.col("total"), new_type, scenarios[name]),
+                                         PRICED_TYPE)
+                for i, name in enumerate(names)}
+    sums = _sums(invoices, clients, _old=_sum_or_zero(F.col("total"), PRICED_TYPE), **repriced)
     rows = F.explode(F.array(*[
         F.struct(F.lit(name).alias("scenario"), F.col(f"_new{i}").alias("new"))
         for i, name in enumerate(names)
@@ -139,15 +147,14 @@ def savings_rate_sweep(model: DataFrame, scenarios: dict[str, dict[str, str]] |
         *_savings_columns(F.col("_old"), F.col("s.new")))
 
 
-def reclassification_savings(model: DataFrame, rates: dict[str, str] | None = None,
+def reclassification_savings(invoices: DataFrame, clients: DataFrame,
+                             rates: dict[str, str] | None = None,
                              rule: tuple[str, str] = DEFAULT_RECODE) -> DataFrame:
     """Savings if shipments of ``rule[0]`` were billed as ``rule[1]`` and discounted, against
     the undiscounted totals; ordered by discounted total, largest first."""
     new_type = recode(F.col("shipment_type"), *rule)
-    sums = (billed(model).groupBy("client_id", "client_name")
-            .agg(_sum_or_zero(F.col("total"), PRICED_TYPE).alias("_old"),
-                 _sum_or_zero(priced(F.col("total"), new_type, rates), PRICED_TYPE)
-                 .alias("_new")))
+    sums = _sums(invoices, clients, _old=_sum_or_zero(F.col("total"), PRICED_TYPE),
+                 _new=_sum_or_zero(priced(F.col("total"), new_type, rates), PRICED_TYPE))
     out = sums.select("client_id", "client_name", *_savings_columns(F.col("_old"), F.col("_new")))
     return out.orderBy(F.col("discounted_total").desc(), F.col("client_id").asc())
 
@@ -160,18 +167,33 @@ def savings_over_amount(savings: DataFrame, amount: float = SAVINGS_AMOUNT_OVER)
     return savings.filter(F.col("savings") > F.lit(amount))
 
 
-def monthly_client_totals(model: DataFrame) -> DataFrame:
-    dated = billed(model).filter(F.col("start_date").isNotNull())
-    return (dated.groupBy("client_id", "client_name",
-                          year_month("start_date").alias("year_month"))
-            .agg(_sum_or_zero(F.col("total"), TOTAL_TYPE).alias("total"),
-                 F.count(F.lit(1)).alias("invoices")))
+def monthly_client_totals(invoices: DataFrame, clients: DataFrame) -> DataFrame:
+    months = (invoices.filter(F.col("client_id").isNotNull() & F.col("start_date").isNotNull())
+              .groupBy("client_id", year_month("start_date").alias("year_month"))
+              .agg(_sum_or_zero(F.col("total"), TOTAL_TYPE).alias("total"),
+                   F.count(F.lit(1)).alias("invoices")))
+    return with_names(months, clients).select("client_id", "client_name", "year_month", "total",
+                                              "invoices")
 
 
-def monthly_growth(model: DataFrame, start: dt.date = GROWTH_START, end: dt.date = GROWTH_END,
-                   first_period: str = "first_row") -> DataFrame:
-    """Monthly totals per client in [start, end] with the change from the client's previous
-    billed month.
+def growth_months(invoices: DataFrame, clients: DataFrame, start: dt.date = GROWTH_START,
+                  end: dt.date = GROWTH_END) -> DataFrame:
+    """Per named client and month (null for undated invoices): the total of all its invoices,
+    and the total and number of those dated in [start, end].
+
+    The growth series reads these few rows more than once, so they are stored here.
+    """
+    inside = F.col("start_date").between(F.lit(start), F.lit(end))
+    months = (invoices.filter(F.col("client_id").isNotNull())
+              .groupBy("client_id", year_month("start_date").alias("year_month"))
+              .agg(_sum_or_zero(F.col("total"), TOTAL_TYPE).alias("all_total"),
+                   _sum_or_zero(F.when(inside, F.col("total")), TOTAL_TYPE).alias("total"),
+                   F.count_if(inside).alias("invoices")))
+    return reliable_checkpoint(with_names(months, clients))
+
+
+def growth_series(months: DataFrame, first_period: str = "first_row") -> DataFrame:
+    """The change of each month of ``growth_months`` from the client's previous billed month.
 
     ``first_period`` decides the first month of a client, which has nothing to compare with:
     ``"first_row"`` reports 0 only for the first row of the whole table (smallest client id,
@@ -180,10 +202,7 @@ def monthly_growth(model: DataFrame, start: dt.date = GROWTH_START, end: dt.date
     """
     if first_period not in ("first_row", "each_key"):
         raise ValueError(f"unknown first_period {first_period!r}")
-    window = billed(model).filter(F.col("start_date").between(F.lit(start), F.lit(end)))
-    months = (window.groupBy("client_id", "client_name",
-                             year_month("start_date").alias("year_month"))
-              .agg(_sum_or_zero(F.col("total"), TOTAL_TYPE).alias("total")))
+    months = months.filter(F.col("invoices") > 0)
     # Each client has at most one row per month, so this window is small per partition.
     prev = F.lag("total").over(Window.partitionBy("client_id").orderBy("year_month"))
     series = months.withColumn("_prev", prev)
@@ -205,7 +224,25 @@ def monthly_growth(model: DataFrame, start: dt.date = GROWTH_START, end: dt.date
     ).orderBy("client_id", "year_month")
 
 
-def client_scorecard(model: DataFrame, rates: dict[str, str] | None = None,
+def monthly_growth(invoices: DataFrame, clients: DataFrame, start: dt.date = GROWTH_START,
+                   end: dt.date = GROWTH_END, first_period: str = "first_row") -> DataFrame:
+    """Monthly totals per client in [start, end] with the change from the client's previous
+    billed month; see ``growth_series``."""
+    return growth_series(growth_months(invoices, clients, start, end), first_period)
+
+
+def top_clients_growth(invoices: DataFrame, clients: DataFrame) -> DataFrame:
+    """The growth series of the five clients with the largest total over all dates. The five ids
+    are a bounded, broadcast semi-join side; growth is computed over all clients first."""
+    months = growth_months(invoices, clients)
+    five = top(months.groupBy("client_id").agg(F.sum("all_total").alias("total")))
+    return (growth_series(months).join(F.broadcast(five.select("client_id")), "client_id",
+                                       "left_semi")
+            .orderBy("client_id", "year_month"))
+
+
+def client_scorecard(invoices: DataFrame, clients: DataFrame,
+                     rates: dict[str, str] | None = None,
                      rule: tuple[str, str] = DEFAULT_RECODE) -> DataFrame:
     """One row per billed client: totals under each policy, savings and billing activity.
 
@@ -214,17 +251,17 @@ def client_scorecard(model: DataFrame, rates: dict[str, str] | None = None,
     """
     total = F.col("total")
     new_type = recode(F.col("shipment_type"), *rule)
-    rows = billed(model).select(
-        "client_id", "client_name", "start_date", total.alias("total"),
+    rows = invoices.filter(F.col("client_id").isNotNull()).select(
+        "client_id", "start_date", total.alias("total"),
         priced(total, F.col("shipment_type"), rates).alias("_disc"),
         priced(total, new_type, rates).alias("_reclass"),
         year_month("start_date").alias("_month"),
     )
-    per_month = rows.groupBy("client_id", "client_name", "_month").agg(
+    per_month = rows.groupBy("client_id", "_month").agg(
         F.sum("total").alias("_t"), F.sum("_disc").alias("_d"), F.sum("_reclass").alias("_r"),
         F.count(F.lit(1)).alias("_n"), F.min("start_date").alias("_first"),
         F.max("start_date").alias("_last"))
-    per_client = per_month.groupBy("client_id", "client_name").agg(
+    per_client = per_month.groupBy("client_id").agg(
         _sum_or_zero(F.col("_t"), TOTAL_TYPE).alias("total"),
         _sum_or_zero(F.col("_d"), PRICED_TYPE).alias("discounted_total"),
         _sum_or_zero(F.col("_t"), PRICED_TYPE).alias("_old"),
@@ -234,7 +271,27 @@ def client_scorecard(model: DataFrame, rates: dict[str, str] | None = None,
         F.min("_first").alias("first_billed"),
         F.max("_last").alias("last_billed"))
     savings = (F.col("_old") - F.col("_new")).cast(PRICED_TYPE)
-    return per_client.select(
+    return with_names(per_client, clients).select(
         "client_id", "client_name", "total", "discounted_total",
         savings.alias("savings"), percent_of(savings, F.col("_old")).alias("percent_savings"),
         "invoices", "months_billed", "first_billed", "last_billed")
+
+
+def revenue_share_by_tier(invoices: DataFrame, clients: DataFrame) -> DataFrame:
+    """Billed total per month and client tier with the tier's share of the month.
+
+    Tiers are compared without surrounding white space and in lower case; clients without a tier
+    form a group of their own. The share is null in a month that adds up to 0.
+    """
+    tiers = clients.filter(F.col("client_name").isNotNull()).select(
+        "client_id", F.lower(clean_text("tier")).alias("tier"))
+    dated = invoices.filter(F.col("client_id").isNotNull() & F.col("start_date").isNotNull())
+    months = (dated.groupBy("client_id", year_month("start_date").alias("year_month"))
+              .agg(F.sum("total").alias("total")))
+    totals = (months.join(tiers, "client_id").groupBy("year_month", "tier")
+              .agg(_sum_or_zero(F.col("total"), TOTAL_TYPE).alias("total")))
+    # One row per tier and month: a month's rows are few.
+    month = F.sum("total").over(Window.partitionBy("year_month"))
+    return totals.select("year_month", "tier", "total",
+                         F.when(month != 0, F.col("total").cast("double") / month.cast("double"))
+                         .alias("share"))

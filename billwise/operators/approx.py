@@ -28,15 +28,15 @@ QUANTILE_ACCURACY = 10_000
 HEAVY_HITTER_COUNTERS = 4_000
 
 
-def approx_distinct_clients_by_month(model: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    dated = model.filter(F.col("client_id").isNotNull() & F.col("start_date").isNotNull())
+def approx_distinct_clients_by_month(invoices: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    dated = invoices.filter(F.col("client_id").isNotNull() & F.col("start_date").isNotNull())
     return (dated.groupBy(year_month("start_date").alias("year_month"))
             .agg(F.approx_count_distinct("client_id", rsd).cast("double").alias("clients")))
 
 
-def approx_invoice_total_quantiles(model: DataFrame,
+def approx_invoice_total_quantiles(invoices: DataFrame,
                                    accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    priced = model.filter(F.col("total").isNotNull())
+    priced = invoices.filter(F.col("total").isNotNull())
     q = F.percentile_approx("total", [0.5, 0.9, 0.99], accuracy)
     return (priced.groupBy("shipment_type")
             .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
@@ -73,15 +73,15 @@ def _reduce(counts: pd.Series, k: int) -> pd.Series:
     return kept[kept > 0]
 
 
-def approx_heavy_hitter_clients(model: DataFrame, min_share: float = 0.01,
+def approx_heavy_hitter_clients(invoices: DataFrame, min_share: float = 0.01,
                                 k: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """Clients with at least ``min_share`` of the model rows that have a client id.
+    """Clients with at least ``min_share`` of the invoices that have a client id.
 
     Estimated counts are lower bounds within n / (k + 1) of the truth, so every client with a
     true share of ``min_share`` clears ``min_share - 1 / (k + 1)`` and is reported; shares are
     reported from the estimates.
     """
-    ids = model.select("client_id").filter(F.col("client_id").isNotNull())
+    ids = invoices.select("client_id").filter(F.col("client_id").isNotNull())
     summaries = ids.mapInPandas(_misra_gries(k), "client_id string, count bigint")
     # At most k + 1 rows per task: materialize them once, then read the grand total.
     merged = reliable_checkpoint(summaries.groupBy("client_id").agg(F.sum("count").alias("_est")))

@@ -27,7 +27,6 @@ from billwise.session import broadcast_if_small, reliable_checkpoint
 from billwise.sources.feeds import Feed
 
 
-
 def _known(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
@@ -57,7 +56,7 @@ def share_col(column: str, test: str) -> str:
     return f"share__{column}__{test}"
 
 
-def _packed_flags(value: Column, tests: tuple[str, ...] = TEST_NAMES) -> Column:
+def packed_flags(value: Column, tests: tuple[str, ...] = TEST_NAMES) -> Column:
     """Test results of one raw value as bits of one integer (bit i = TEST_NAMES[i])."""
     v = clean_text(value)
     packed = F.lit(0)
@@ -80,7 +79,7 @@ def _profile_columns(needed: Needed) -> tuple[Column, tuple[Column, ...], tuple[
 
     Each column's tests are separate expressions so the whole projection is compiled by
     whole-stage code generation."""
-    flags = F.array(*[_packed_flags(F.col(c).cast("string"), tests)
+    flags = F.array(*[packed_flags(F.col(c).cast("string"), tests)
                       for c, tests in needed]).alias("_flags")
     aggs = [F.count(F.lit(1)).alias("lines")]
     for ci, (c, tests) in enumerate(needed):

@@ -95,7 +95,7 @@ def _bad_name() -> Column:
 
 
 @lru_cache(maxsize=1)
-def _client_outputs() -> tuple[Column, ...]:
+def client_outputs() -> tuple[Column, ...]:
     name = F.col("val__client_name")
     status = F.col("val__status")
     bad_id = _bad_key("client_id", CLIENT_ID_PATTERN)
@@ -118,7 +118,7 @@ def _client_outputs() -> tuple[Column, ...]:
 
 
 @lru_cache(maxsize=2)
-def _invoice_outputs(has_landed: bool) -> tuple[Column, ...]:
+def invoice_outputs(has_landed: bool) -> tuple[Column, ...]:
     landed = F.col("landed_at") if has_landed else F.lit(None).cast("timestamp")
     ship = F.col("val__shipment_type")
     bad_inv = _bad_key("invoice_id", INVOICE_ID_PATTERN)
@@ -147,14 +147,14 @@ def _invoice_outputs(has_landed: bool) -> tuple[Column, ...]:
 def judge_client_lines(feed: Feed, roles: DataFrame, small_roles: bool = False) -> DataFrame:
     """Every line of a client feed in canonical form, with its drop reasons and ``kept``."""
     v = _role_values(feed, roles, CLIENT_ROLES.roles, small_roles=small_roles)
-    return v.select(*_client_outputs())
+    return v.select(*client_outputs())
 
 
 def judge_invoice_lines(feed: Feed, roles: DataFrame, small_roles: bool = False) -> DataFrame:
     """Every line of an invoice feed in canonical form, with its drop reasons and ``kept``."""
     extra = ("landed_at",) if "landed_at" in feed.lines.columns else ()
     v = _role_values(feed, roles, INVOICE_ROLES.roles, extra, small_roles)
-    return v.select(*_invoice_outputs(bool(extra)))
+    return v.select(*invoice_outputs(bool(extra)))
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

@@ -26,7 +26,9 @@ from billwise.operators.roles import (
 )
 from billwise.operators.standardize import (
     CLIENT_COLUMNS,
+    CLIENT_SCHEMA,
     INVOICE_COLUMNS,
+    INVOICE_SCHEMA,
     judge_client_lines,
     judge_invoice_lines,
     union_all,
@@ -79,7 +81,12 @@ class FamilyPlan:
         return distinct_lines(self.judged())
 
     def kept(self, columns: tuple[str, ...], distinct: bool) -> DataFrame:
-        """The standardized lines. Copies are equal, so only kept lines are de-duplicated."""
+        """The standardized lines; none without feeds. Copies are equal, so only kept lines are
+        de-duplicated."""
+        if not self.feeds:
+            schema = CLIENT_SCHEMA if self.scheme is CLIENT_ROLES else INVOICE_SCHEMA
+            return SparkSession.active().createDataFrame(
+                [], f"file_name string, line_no bigint, {schema}").select(*columns)
         lines = self.judged().filter("kept").select(*columns)
         return distinct_lines(lines) if distinct else lines
 
@@ -92,6 +99,16 @@ def standardized_lines(feeds: list[Feed], scheme: RoleScheme, distinct: bool = T
     return FamilyPlan(feeds, scheme, materialize).kept(columns, distinct)
 
 
+def merge_clients(lines: DataFrame) -> DataFrame:
+    """One row per client id of standardized client lines."""
+    return merge_ops.merge_versions(lines, "client_id", CLIENT_COLUMNS[1:], drop_null_key=True)
+
+
+def merge_invoices(lines: DataFrame) -> DataFrame:
+    """One row per invoice id of standardized invoice lines; lines without an id form one row."""
+    return merge_ops.merge_versions(lines, "invoice_id", INVOICE_COLUMNS[1:], drop_null_key=False)
+
+
 class BillingSources:
     """All billing tables derived from the feed tables stored under ``root``."""
 
@@ -117,16 +134,15 @@ class BillingSources:
 
     # Merged tables ------------------------------------------------------------------------
 
+    # Copies of a line carry equal values, so merging skips the de-duplication shuffle.
+
     @cached_property
     def merged_clients(self) -> DataFrame:
-        # Copies of a line carry equal values, so merging skips the de-duplication shuffle.
-        return merge_ops.merge_versions(self.standardized_clients(distinct=False), "client_id",
-                                        CLIENT_COLUMNS[1:], drop_null_key=True)
+        return merge_clients(self.standardized_clients(distinct=False))
 
     @cached_property
     def merged_invoices(self) -> DataFrame:
-        return merge_ops.merge_versions(self.standardized_invoices(distinct=False), "invoice_id",
-                                        INVOICE_COLUMNS[1:], drop_null_key=False)
+        return merge_invoices(self.standardized_invoices(distinct=False))
 
     @cached_property
     def model(self) -> DataFrame:
@@ -138,4 +154,3 @@ class BillingSources:
     def first_row_per_client(self) -> DataFrame:
         return merge_ops.first_row_per_key(self.standardized_clients(distinct=False),
                                            "client_id", CLIENT_COLUMNS)
-

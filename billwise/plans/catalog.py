@@ -8,11 +8,11 @@ returns a lazy DataFrame; only the per-file role decisions are computed eagerly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from billwise.operators import analytics as A
 from billwise.operators import approx, catalogs, linking, quality
 from billwise.operators.profile import column_profile as profile_feeds
+from billwise.operators.records import standardize_records
 from billwise.plans.billing import BillingSources
 from billwise.session import prepare
 from billwise.sources import landing
@@ -52,97 +52,101 @@ def unmatched_invoices(spark: SparkSession, root: str) -> DataFrame:
 # Revenue analyses ----------------------------------------------------------------------------
 
 
-def _model(spark: SparkSession, root: str) -> DataFrame:
-    return BillingSources(spark, root).model
+def _invoices(spark: SparkSession, root: str) -> DataFrame:
+    return BillingSources(spark, root).merged_invoices
+
+
+def _billing(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Merged invoices and merged clients."""
+    sources = BillingSources(spark, root)
+    return sources.merged_invoices, sources.merged_clients
 
 
 def client_totals(spark: SparkSession, root: str) -> DataFrame:
-    return A.client_totals(_model(spark, root))
+    return A.client_totals(*_billing(spark, root))
 
 
 def top_clients(spark: SparkSession, root: str) -> DataFrame:
-    return A.top(A.client_totals(_model(spark, root)))
+    return A.top(A.client_totals(*_billing(spark, root)))
 
 
 def discounted_totals(spark: SparkSession, root: str) -> DataFrame:
-    return A.discounted_totals(_model(spark, root))
+    return A.discounted_totals(*_billing(spark, root))
 
 
 def top_discounted_clients(spark: SparkSession, root: str) -> DataFrame:
-    return A.top(A.discounted_totals(_model(spark, root)))
+    return A.top(A.discounted_totals(*_billing(spark, root)))
 
 
 def compare_scenarios(spark: SparkSession, root: str) -> DataFrame:
-    return A.compare_scenarios(_model(spark, root))
+    return A.compare_scenarios(*_billing(spark, root))
 
 
 def invoice_discounts(spark: SparkSession, root: str) -> DataFrame:
-    return A.invoice_discounts(_model(spark, root))
+    return A.invoice_discounts(_invoices(spark, root))
 
 
 def reclassified_invoice_prices(spark: SparkSession, root: str) -> DataFrame:
-    return A.reclassified_invoice_prices(_model(spark, root))
+    return A.reclassified_invoice_prices(_invoices(spark, root))
 
 
 def reclassification_savings(spark: SparkSession, root: str) -> DataFrame:
-    return A.reclassification_savings(_model(spark, root))
+    return A.reclassification_savings(*_billing(spark, root))
 
 
 def savings_over_percent(spark: SparkSession, root: str) -> DataFrame:
-    return A.savings_over_percent(A.reclassification_savings(_model(spark, root)))
+    return A.savings_over_percent(A.reclassification_savings(*_billing(spark, root)))
 
 
 def savings_over_amount(spark: SparkSession, root: str) -> DataFrame:
-    return A.savings_over_amount(A.reclassification_savings(_model(spark, root)))
+    return A.savings_over_amount(A.reclassification_savings(*_billing(spark, root)))
 
 
 def savings_rate_sweep(spark: SparkSession, root: str) -> DataFrame:
-    return A.savings_rate_sweep(_model(spark, root))
+    return A.savings_rate_sweep(*_billing(spark, root))
 
 
 def top_savings_clients(spark: SparkSession, root: str) -> DataFrame:
-    return A.top(A.reclassification_savings(_model(spark, root)), measure="savings")
+    return A.top(A.reclassification_savings(*_billing(spark, root)), measure="savings")
 
 
 def monthly_client_totals(spark: SparkSession, root: str) -> DataFrame:
-    return A.monthly_client_totals(_model(spark, root))
+    return A.monthly_client_totals(*_billing(spark, root))
 
 
 def monthly_growth(spark: SparkSession, root: str) -> DataFrame:
-    return A.monthly_growth(_model(spark, root))
+    return A.monthly_growth(*_billing(spark, root))
 
 
 def monthly_growth_each_key(spark: SparkSession, root: str) -> DataFrame:
-    return A.monthly_growth(_model(spark, root), first_period="each_key")
+    return A.monthly_growth(*_billing(spark, root), first_period="each_key")
 
 
 def top_clients_growth(spark: SparkSession, root: str) -> DataFrame:
-    """The growth series of the five largest clients. The five ids are a bounded, broadcast
-    semi-join side; the growth rows are computed over all clients first."""
-    model = _model(spark, root)
-    five = A.top(A.client_totals(model)).select("client_id")
-    growth = A.monthly_growth(model)
-    return growth.join(F.broadcast(five), "client_id", "left_semi").orderBy(
-        "client_id", "year_month")
+    return A.top_clients_growth(*_billing(spark, root))
 
 
 def client_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    return A.client_scorecard(_model(spark, root))
+    return A.client_scorecard(*_billing(spark, root))
+
+
+def client_revenue_share_by_tier(spark: SparkSession, root: str) -> DataFrame:
+    return A.revenue_share_by_tier(*_billing(spark, root))
 
 
 # Approximate analyses ------------------------------------------------------------------------
 
 
 def approx_distinct_clients_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_distinct_clients_by_month(_model(spark, root))
+    return approx.approx_distinct_clients_by_month(_invoices(spark, root))
 
 
 def approx_invoice_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_invoice_total_quantiles(_model(spark, root))
+    return approx.approx_invoice_total_quantiles(_invoices(spark, root))
 
 
 def approx_heavy_hitter_clients(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_heavy_hitter_clients(_model(spark, root))
+    return approx.approx_heavy_hitter_clients(_invoices(spark, root))
 
 
 # Profiling and roles -------------------------------------------------------------------------
@@ -280,3 +284,7 @@ def malformed_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def landing_header_layouts(spark: SparkSession, root: str) -> DataFrame:
     return landing.landing_header_layouts(*_landing(spark, root))
+
+
+def standardize_landing_records(spark: SparkSession, root: str) -> DataFrame:
+    return standardize_records(landing.landing_records(*_landing(spark, root)))

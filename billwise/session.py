@@ -8,7 +8,6 @@ where that setting is absent (tests on a laptop).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -86,18 +85,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file system path behind ``path``, or None for remote storage."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return path
-    if "://" in path:
-        return None
-    return path
-
-
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and cut its lineage."""
     checkpoint_dir(df.sparkSession)
@@ -114,8 +101,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df
-
-
-def exists(path: str) -> bool:
-    local = local_path(path)
-    return local is not None and os.path.exists(local)

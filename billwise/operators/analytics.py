@@ -76,8 +76,13 @@ def top(df: DataFrame, k: int = 5, measure: str = "total") -> DataFrame:
     return by_total_desc(df, measure).limit(k)
 
 
+def billed_totals(invoices: DataFrame, clients: DataFrame) -> DataFrame:
+    """The billed total of every named client, in no order."""
+    return _sums(invoices, clients, total=_sum_or_zero(F.col("total"), TOTAL_TYPE))
+
+
 def client_totals(invoices: DataFrame, clients: DataFrame) -> DataFrame:
-    return by_total_desc(_sums(invoices, clients, total=_sum_or_zero(F.col("total"), TOTAL_TYPE)))
+    return by_total_desc(billed_totals(invoices, clients))
 
 
 def discounted_totals(invoices: DataFrame, clients: DataFrame,

@@ -8,11 +8,13 @@ returns a lazy DataFrame; only the per-file role decisions are computed eagerly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from billwise.operators import analytics as A
-from billwise.operators import approx, catalogs, linking, quality
+from billwise.operators import approx, catalogs, linking, quality, revenue
 from billwise.operators.profile import column_profile as profile_feeds
 from billwise.operators.records import standardize_records
+from billwise.operators.standardize import union_all
 from billwise.plans.billing import BillingSources
 from billwise.session import prepare
 from billwise.sources import landing
@@ -134,6 +136,33 @@ def client_revenue_share_by_tier(spark: SparkSession, root: str) -> DataFrame:
     return A.revenue_share_by_tier(*_billing(spark, root))
 
 
+def revenue_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.revenue_concentration(A.billed_totals(*_billing(spark, root)))
+
+
+def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    b = BillingSources(spark, root)
+    return revenue.revenue_reconciliation(b.invoices.judged(), b.merged_clients)
+
+
+def revenue_as_of_landing(spark: SparkSession, root: str) -> DataFrame:
+    b = BillingSources(spark, root)
+    landed = union_all([f.lines.select(F.date_format("landed_at", "yyyy-MM").alias("month"))
+                        for f in b.invoices.feeds])
+    # One value per calendar month.
+    months = sorted(row.month for row in landed.distinct().collect())
+    return revenue.revenue_as_of_landing(b.invoices.judged(), months)
+
+
+def recover_clients_by_payer(spark: SparkSession, root: str) -> DataFrame:
+    clients = merge_clients(spark, root)
+    return revenue.recover_clients_by_payer(read_table(spark, root, "invoice_feed_b"), clients)
+
+
+def client_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.client_revenue_forecast(monthly_client_totals(spark, root))
+
+
 # Approximate analyses ------------------------------------------------------------------------
 
 

@@ -303,9 +303,18 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates; of rows that repeat an id,
-    one."""
-    kept = (group_near_copies(docs).filter("kept")
-            .select(F.col("doc_id").alias("_kept")).distinct())
-    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    """``docs`` with one row of each group of near-duplicates, that with the smallest id.
+
+    Rows are told apart by id and text, so null and repeated ids cost no text. Rows without
+    words are near-duplicates of nothing and all stay.
+    """
+    # Rows without an id come last. Only rows of equal id and text have equal keys.
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"),
+                   F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    kept = (group_near_copies(docs.select(key.alias("doc_id"), "text")).filter("kept")
+            .select(F.col("doc_id").alias("_kept"), (F.col("n_shingles") > 0).alias("_words"))
+            .distinct())
+    alone = F.when(~F.col("_words"), F.monotonically_increasing_id())
+    return (docs.withColumn("_key", key).join(kept, F.col("_key") == F.col("_kept"))
+            .withColumn("_alone", alone).dropDuplicates(["_key", "_alone"])
+            .select(docs.columns))

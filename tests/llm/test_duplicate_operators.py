@@ -99,10 +99,20 @@ def test_near_copies_of_odd_rows(documents, odd_rows):
     assert len(rows) == len(odd_rows) and all(r.kept for r in rows)
     left = near_dedup.drop_near_copies(docs)
     assert left.columns == docs.columns
-    assert left.count() == len({i for i, _ in odd_rows})
+    assert left.count() == len(set(odd_rows))
     assert near_dedup.group_near_copies(docs.limit(0)).count() == 0
 
 
+def test_null_and_repeated_ids_cost_no_text(documents):
+    one, two, three, four = (prose(s, 40) for s in range(4))
+    rows = [(None, one), (None, two), (None, two), (None, three), (5, three), (5, four), (3, four),
+            (5, one[:20]), (None, ""), (None, ""), (None, None)]
+    left = near_dedup.drop_near_copies(documents(rows)).collect()
+    assert sorted(((r.doc_id, r.text) for r in left), key=str) == sorted(
+        [(None, one), (None, two), (5, three), (3, four), (5, one[:20]), (None, ""), (None, ""),
+         (None, None)], key=str)
+
+
 def without_repeats(texts: list, least: int) -> list[str]:
     key = lambda line: line.strip(" \t\n\x0b\x0c\r").lower()
     holders = defaultdict(set)

@@ -1,7 +1,7 @@
 """Finding personal data in texts with patterns, checksums and context words.
 
 Patterns propose spans, validators confirm them (Luhn for card numbers, mod 97 for bank
-accounts, digit counts and value ranges for the rest), and words just before a span raise its
+accounts, digit counts and value ranges for the rest), and words shortly before a span raise its
 score. Kinds without a validator of their own count only with such a word nearby. Everything is
 Spark expressions on one row at a time: one scan, no shuffle.
 """
@@ -19,14 +19,29 @@ CONTEXT_BONUS = 0.2
 LEAST_SCORE = 0.5
 
 
+# Countries by the length of their bank account numbers (IBAN).
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+_ACCOUNT = "|".join(rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}"
+                    for length, codes in ACCOUNT_LENGTHS.items())
+
+
 @dataclass(frozen=True)
 class Kind:
-    """``score`` is what a valid span gets without context."""
+    """``score`` is what a valid span gets without context. A pattern with ``ahead`` matches the
+    empty text before a span, which is its first group, so spans are also tried where an invalid
+    one that began earlier would cover them."""
 
     name: str
     pattern: str
     score: float
     context: str
+    ahead: bool = False
 
 
 # The possessive quantifiers and look-behinds keep matching linear on very long runs of letters
@@ -39,8 +54,8 @@ BASE_KINDS = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.6, "phone|call|tel|mobile|fax"),
 )
 MORE_KINDS = (
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
-         0.8, "iban|account|konto|bank"),
+    Kind("iban", rf"(?=[A-Z]{{2}}[0-9]{{2}})(?<![A-Za-z0-9])(?=({_ACCOUNT})(?![A-Za-z0-9]))",
+         0.8, "iban|account|konto|bank", ahead=True),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.4, r"\bssn\b|social"),
 )
 KINDS = BASE_KINDS + MORE_KINDS
@@ -78,20 +93,32 @@ def _spans(order: int, kind: Kind, found: Column, gaps: Column) -> Column:
     none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string,score:double>>")
     steps = F.transform(found, lambda m, i: F.struct(m.alias("match"),
                                                      F.get(gaps, i).alias("gap")))
+    last = lambda *texts: F.right(F.concat(*texts), F.lit(CONTEXT_CHARS))
 
     def add(done: Column, step: Column) -> Column:
         start = done["at"] + F.length(step["gap"])
         end = start + F.length(step["match"])
-        near = F.lower(F.right(step["gap"], F.lit(CONTEXT_CHARS))).rlike(kind.context)
-        score = kind.score + F.when(near, CONTEXT_BONUS).otherwise(0.0)
+        before = last(done["before"], step["gap"])
+        score = kind.score + F.when(F.lower(before).rlike(kind.context),
+                                    CONTEXT_BONUS).otherwise(0.0)
         span = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"),
                         F.lit(kind.name).alias("kind"), score.alias("score"))
-        good = _is_valid(kind.name, step["match"]) & (score >= LEAST_SCORE)
-        return F.struct(end.alias("at"), F.when(good, F.concat(done["spans"], F.array(span)))
-                        .otherwise(done["spans"]).alias("spans"))
-
-    listed = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), add,
-                         lambda done: done["spans"])
+        good = _is_valid(kind.name, step["match"])
+        if kind.score < LEAST_SCORE:
+            good &= score >= LEAST_SCORE
+        if kind.ahead:
+            good &= start >= done["free"]
+        return F.struct(
+            (start if kind.ahead else end).alias("at"),
+            (F.when(good, end).otherwise(done["free"]) if kind.ahead else done["free"])
+            .alias("free"),
+            (before if kind.ahead else last(before, step["match"])).alias("before"),
+            F.when(good, F.concat(done["spans"], F.array(span)))
+            .otherwise(done["spans"]).alias("spans"))
+
+    begin = F.struct(F.lit(0).alias("at"), F.lit(0).alias("free"), F.lit("").alias("before"),
+                     none.alias("spans"))
+    listed = F.aggregate(steps, begin, add, lambda done: done["spans"])
     return F.when(F.size(found) > 0, listed).otherwise(none)
 
 
@@ -105,11 +132,15 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     found = docs.drop("spans").withColumns(
-        {f"_found_{k.name}": F.regexp_extract_all(whole, F.lit(k.pattern), F.lit(0))
+        {f"_found_{k.name}": F.regexp_extract_all(whole, F.lit(k.pattern), F.lit(int(k.ahead)))
          for k in KINDS})
     for order, k in enumerate(KINDS):
         matches = F.col(f"_found_{k.name}")
-        gaps = F.when(F.size(matches) > 0, F.split(whole, k.pattern, -1))
+        gaps = F.split(whole, k.pattern, -1)
+        if k.ahead:  # An empty match at the very start gives no gap before it.
+            gaps = F.when(F.size(gaps) > F.size(matches), gaps).otherwise(
+                F.concat(F.array(F.lit("")), gaps))
+        gaps = F.when(F.size(matches) > 0, gaps)
         found = found.withColumn(f"_gaps_{k.name}", gaps).withColumn(
             f"_spans_{k.name}", _spans(order, k, matches, F.col(f"_gaps_{k.name}")))
     return (found.withColumn("spans", F.array_sort(F.concat(

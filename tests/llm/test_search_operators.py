@@ -62,6 +62,19 @@ def test_bank_accounts_need_a_checksum_and_some_kinds_need_context(documents):
     assert [[s.kind for s in r.spans] for r in rows] == [["iban"], [], ["ssn"], []]
 
 
+def test_bank_accounts_before_any_text_and_context_before_other_numbers(documents):
+    # Made-up numbers, and account numbers from public examples of the format.
+    british, german = "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"
+    texts = [f"{british} Please", f"to {british} BIC ABCD", f"to {british} 500 EUR",
+             f"é {british} {german} {german}", f"SE12 {british}", f"{british}X",
+             "SSN: 123-45-6789, 234-56-7890"]
+    rows = pii.find_personal_data(documents(texts)).orderBy("doc_id").collect()
+    found = [[t[s.start:s.end] for s in r.spans if s.kind in ("iban", "ssn")]
+             for t, r in zip(texts, rows)]
+    assert found == [[british], [british], [british], [british, german, german], [british], [],
+                     ["123-45-6789", "234-56-7890"]]
+
+
 def test_personal_data_in_odd_rows(documents, odd_rows):
     docs = documents(odd_rows).withColumn("spans", F.lit("old"))
     rows = pii.find_personal_data(docs).collect()

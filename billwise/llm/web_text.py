@@ -2,7 +2,8 @@
 
 Pages of one host share a template. A few pages of each host are aligned by simple tree
 matching: nodes with the same text everywhere belong to the template, those that differ are
-slots. The container that holds most of the varying text is the host's content slot. The wrapper
+slots. An article that holds most of the varying text is the host's content slot; without one,
+everything outside of menus and the like is content, except the template's own text. The wrapper
 learned this way, one small row per host, is then applied to every page of the host.
 """
 
@@ -185,15 +186,15 @@ def match_trees(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
 
 
 class Wrapper(NamedTuple):
-    """``slot``: path of the content container; ``template``: paths within it whose text is the
-    same on all pages, unless the slot is a whole article."""
+    """``slot``: path of the article, empty if the whole page may hold content; ``template``:
+    paths whose text is the same on all pages, unless the slot is an article."""
 
     slot: str
     template: list[str]
 
 
 def induce(pages: list[str]) -> Wrapper:
-    """The wrapper of pages that share a template; of a single page, its densest container."""
+    """The wrapper of pages that share a template."""
     trees = [page_tree(html) for html in pages]
     first = max(trees, key=lambda t: t.chars(set()))
     varying, matched = set(), {}
@@ -213,16 +214,15 @@ def induce(pages: list[str]) -> Wrapper:
         if step.partition(".")[0] in LANDMARKS:
             return Wrapper(node.path, [])
     constant = [p for p, times in matched.items()
-                if times == len(trees) - 1 >= 2 and p not in varying
-                and p.startswith(f"{node.path}/")]
-    return Wrapper(node.path, sorted(constant) if varying else [])
+                if times == len(trees) - 1 >= 2 and p not in varying]
+    return Wrapper("", sorted(constant) if varying else [])
 
 
 def extract(html: str | None, slot: str | None, template: frozenset[str] = frozenset()) -> str:
     """The text of the page's content slot, one line per block. A page without that slot gives
     its articles, or else everything outside of menus, forms and the like."""
     pieces = [p for p in read_pieces(html or "") if not p.aside]
-    inside = [p for p in pieces if slot and f"{p.path}/".startswith(f"{slot}/")
+    inside = [p for p in pieces if slot is not None and f"{p.path}/".startswith(f"{slot}/")
               and p.path not in template]
     if not any(p.text.strip() for p in inside):
         inside = [p for p in pieces if re.search(r"/(?:article|main)\b", p.path)] or pieces

@@ -117,6 +117,15 @@ def test_main_text_of_pages(spark, tag):
                      for i in range(6)}
 
 
+@pytest.mark.parametrize("count", [1, 2, 6])
+def test_title_and_lead_beside_the_body_stay(count):
+    pages = [f"<body><div class=post><h1>Title {i}</h1><div class=lead>{prose(i, 9)}</div>"
+             f"<div class=entry><p>{prose(i + 50, 90)}</div></div>" for i in range(count)]
+    found = web_text.induce(pages)
+    assert [web_text.extract(p, found.slot, frozenset(found.template)) for p in pages] == [
+        f"Title {i}\n{prose(i, 9)}\n{prose(i + 50, 90)}" for i in range(count)]
+
+
 def test_main_text_of_odd_pages(spark):
     rows = [(1, None, None), (2, "", ""), (3, None, "plain &lt;text&gt;  here"),
             (4, "http://b", "<article>a < b<p>c</article"), (5, "http://b", "<!-- open"),

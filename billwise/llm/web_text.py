@@ -138,6 +138,10 @@ def _open(stack: list[_Open], name: str, attributes: str) -> None:
     stack.append(_Open(name, path, own or above.aside))
 
 
+def _placed(path: str, text: str) -> str:
+    return f"{path}\n{' '.join(text.split())}"
+
+
 class Node:
     """A node of a page's tree in which siblings of the same kind are one."""
 
@@ -187,7 +191,7 @@ def match_trees(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
 
 class Wrapper(NamedTuple):
     """``slot``: path of the article, empty if the whole page may hold content; ``template``:
-    paths whose text is the same on all pages, unless the slot is an article."""
+    texts that are the same on all pages, each after its path, unless the slot is an article."""
 
     slot: str
     template: list[str]
@@ -197,11 +201,12 @@ def induce(pages: list[str]) -> Wrapper:
     """The wrapper of pages that share a template."""
     trees = [page_tree(html) for html in pages]
     first = max(trees, key=lambda t: t.chars(set()))
-    varying, matched = set(), {}
+    varying, matched, texts = set(), {}, {}
     for tree in trees:
         if tree is not first:
             for mine, other in match_trees(first, tree)[1]:
                 matched[mine.path] = matched.get(mine.path, 0) + 1
+                texts[mine.path] = mine.text.splitlines()
                 if mine.text != other.text:
                     varying.add(mine.path)
     node = first
@@ -213,17 +218,21 @@ def induce(pages: list[str]) -> Wrapper:
         node = heaviest
         if step.partition(".")[0] in LANDMARKS:
             return Wrapper(node.path, [])
-    constant = [p for p, times in matched.items()
-                if times == len(trees) - 1 >= 2 and p not in varying]
+    constant = {_placed(p, text) for p, times in matched.items()
+                if times == len(trees) - 1 >= 2 and p not in varying for text in texts[p]}
     return Wrapper("", sorted(constant) if varying else [])
 
 
 def extract(html: str | None, slot: str | None, template: frozenset[str] = frozenset()) -> str:
-    """The text of the page's content slot, one line per block. A page without that slot gives
-    its articles, or else everything outside of menus, forms and the like."""
+    """The text of the page's content slot, one line per block, without blocks that hold only
+    text of the template. A page without that slot gives its articles, or else everything outside
+    of menus, forms and the like."""
     pieces = [p for p in read_pieces(html or "") if not p.aside]
-    inside = [p for p in pieces if slot is not None and f"{p.path}/".startswith(f"{slot}/")
-              and p.path not in template]
+    inside = [p for p in pieces if slot is not None and f"{p.path}/".startswith(f"{slot}/")]
+    if template:
+        own = {p.block for p in inside
+               if p.text.strip() and _placed(p.path, p.text) not in template}
+        inside = [p for p in inside if p.block in own]
     if not any(p.text.strip() for p in inside):
         inside = [p for p in pieces if re.search(r"/(?:article|main)\b", p.path)] or pieces
     blocks: dict[int, list[str]] = {}

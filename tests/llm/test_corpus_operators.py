@@ -126,6 +126,15 @@ def test_title_and_lead_beside_the_body_stay(count):
         f"Title {i}\n{prose(i, 9)}\n{prose(i + 50, 90)}" for i in range(count)]
 
 
+def test_only_text_equal_to_the_template_is_removed():
+    page = "<body><div class=top>{}</div><div class=post><h2>{}</h2><p>{}</div>".format
+    found = web_text.induce([page("Our site", "Summary", prose(i, 30)) for i in range(8)])
+    read = lambda html: web_text.extract(html, found.slot, frozenset(found.template))
+    assert read(page("Our site", "Summary", "words")) == "words"
+    assert read(page("Our site", "What was found", "words")) == "What was found\nwords"
+    assert read(page("A lead", "Summary", "words")) == "A lead\nwords"
+
+
 def test_main_text_of_odd_pages(spark):
     rows = [(1, None, None), (2, "", ""), (3, None, "plain &lt;text&gt;  here"),
             (4, "http://b", "<article>a < b<p>c</article"), (5, "http://b", "<!-- open"),

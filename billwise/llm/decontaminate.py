@@ -3,11 +3,14 @@
 An item may differ from its passage in a document by up to k character edits. Split into k + 1
 pieces, at least one piece then stands in the document unchanged. One automaton finds the exact
 pieces of all items in a single pass over each text; every place that a hit points to is then
-verified with Myers' bit-parallel edit distance.
+verified with Myers' bit-parallel edit distance. Very short items match only as they are, and
+only as whole words.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
 
 import ahocorasick
@@ -19,8 +22,13 @@ from billwise.llm.text import ascii_lower
 
 # Edits allowed, as a share of an item's length.
 ERROR_SHARE = 0.06
-# Items of fewer words are too common as plain prose to tell a leak.
-LEAST_WORDS = 5
+# Items of fewer words match only exactly and between word boundaries.
+FUZZY_WORDS = 5
+# Scripts without spaces between words: Thai to Tibetan, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = ("\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+             "\uf900-\ufaff\U00020000-\U0003ffff")
+_WORD = re.compile(f"[{_UNSPACED}]|[^\\s{_UNSPACED}]+")
+_UNSPACED_LETTER = re.compile(f"[{_UNSPACED}]")
 # Benchmark text handled in one pass over the documents.
 BLOCK_CHARS = 20_000_000
 
@@ -31,6 +39,18 @@ def normalised(text: Column) -> Column:
                                    r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
 
 
+def is_short(item: str) -> bool:
+    """Whether the item has few words; each letter of a script without spaces counts as one."""
+    return sum(1 for _ in zip(range(FUZZY_WORDS), _WORD.finditer(item))) < FUZZY_WORDS
+
+
+def splits_word(text: str, at: int) -> bool:
+    """Whether the letters or digits before and after a position belong to one word."""
+    return 0 < at < len(text) and all(
+        unicodedata.category(c)[0] in "LMN" and not _UNSPACED_LETTER.match(c)
+        for c in text[at - 1:at + 1])
+
+
 def pieces(item: str, errors: int) -> list[tuple[int, str]]:
     """``errors`` + 1 pieces of nearly equal length, each with its position."""
     cuts = [len(item) * i // (errors + 1) for i in range(errors + 2)]
@@ -68,7 +88,9 @@ class ItemIndex:
     """The pieces of a block of items; the automaton is built once per Python worker."""
 
     def __init__(self, items: list[tuple[int, str]], error_share: float = ERROR_SHARE):
-        self.items = [(number, text, int(len(text) * error_share)) for number, text in items]
+        # Short items have -1 errors.
+        self.items = [(number, text, -1 if is_short(text) else int(len(text) * error_share))
+                      for number, text in items]
         self._automaton = None
 
     def __getstate__(self) -> dict:
@@ -78,7 +100,7 @@ class ItemIndex:
         if self._automaton is None:
             found: dict[str, list[tuple[int, int]]] = {}
             for i, (_, text, errors) in enumerate(self.items):
-                for at, piece in pieces(text, errors):
+                for at, piece in pieces(text, max(errors, 0)):
                     found.setdefault(piece, []).append((i, at))
             self._automaton = ahocorasick.Automaton()
             for piece, owners in found.items():
@@ -95,6 +117,10 @@ class ItemIndex:
         for end, (length, owners) in self._built().iter(text):
             for i, at in owners:
                 number, item, errors = self.items[i]
+                if errors < 0:
+                    if not splits_word(text, end + 1 - length) and not splits_word(text, end + 1):
+                        best[number] = 0
+                    continue
                 # Starts within one stride are covered by the same window.
                 stride = errors + 1
                 block = (end + 1 - length - at) // stride
@@ -114,7 +140,7 @@ def benchmark_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS,
     """Indexes that together hold every item of ``benchmark`` (item_id, text); each is built
     from a block of about ``block_chars`` characters."""
     items = (benchmark.select("item_id", normalised(F.col("text")).alias("text"))
-             .filter(F.size(F.split("text", " ")) >= LEAST_WORDS))
+             .filter(F.col("text") != ""))
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, -(-chars // block_chars))
     for block in range(blocks):
@@ -138,7 +164,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, **blocks) -> DataFrame:
     """One row per document and benchmark item found in it: doc_id, item_id, edits.
 
     Case, punctuation and white space don't matter. Null or empty texts and items match
-    nothing; repeated rows give repeated results.
+    nothing; repeated rows give repeated results. Items of under ``FUZZY_WORDS`` words must stand
+    in the document exactly and as whole words.
     """
     found = None
     for index in benchmark_blocks(benchmark, **blocks):

@@ -135,7 +135,19 @@ def test_leaks_are_found_with_edits_and_in_blocks(spark, documents, odd_rows):
         (23, f"{items[3]} {items[4]}"), (24, items[5][:60]), (25, "too short")])
     for block_chars in (10 ** 6, 200):
         rows = decontaminate.find_leaks(docs, benchmark, block_chars=block_chars).collect()
-        assert {(r.doc_id, r.item_id) for r in rows} == {(20, 0), (21, 1), (23, 3), (23, 4)}
+        assert {(r.doc_id, r.item_id) for r in rows} == {(20, 0), (21, 1), (23, 3), (23, 4),
+                                                         (25, 92)}
         left = decontaminate.drop_leaked(docs, benchmark, block_chars=block_chars)
-        assert left.count() == docs.count() - 3 and left.columns == docs.columns
+        assert left.count() == docs.count() - 4 and left.columns == docs.columns
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_short_items_match_as_whole_words_and_long_ones_need_no_spaces(spark, documents):
+    chinese = "水在标准大气压下的沸点是多少摄氏度请选择正确的答案"
+    items = ["Who wrote Hamlet?", "art", "北京大学", chinese]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    docs = documents(["Q: who wrote  Hamlet? A: ...", "party start", "the art.", "我在北京大学学习",
+                      f"问题{chinese.replace('标', '准')}完", "who wrote Hamlets"])
+    rows = decontaminate.find_leaks(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.edits) for r in rows} == {(0, 0, 0), (2, 1, 0), (3, 2, 0),
+                                                              (4, 3, 1)}

@@ -203,12 +203,13 @@ def _candidate_links(nodes: DataFrame) -> DataFrame:
     links = reliable_checkpoint(compared(
         lists.select("run", "value", "part", "node", "signature"),
         MOST_MISMATCHES + LEADER_RADIUS))
-    # Leaders of the parts of a long list stand for their members on both sides.
+    # Leaders of the parts of a long list stand for their members on both sides, and may
+    # themselves join another leader here.
     split = shared.filter(F.col("_rows") > LIST_ROWS).select("run", "value")
     leaders = (links.filter(F.col("node") == F.col("leader")).join(split, ["run", "value"])
                .join(nodes.select("node", "signature"), "node")
                .select("run", "value", F.lit(0).alias("part"), "node", "signature"))
-    across = compared(leaders, MOST_MISMATCHES + 2 * LEADER_RADIUS)
+    across = compared(leaders, MOST_MISMATCHES + 3 * LEADER_RADIUS)
     return (links.union(across).filter(F.col("node") != F.col("leader"))
             .select("node", "leader").distinct())
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from billwise.llm import exact_dedup, line_dedup, near_dedup
+from billwise.operators.components import connected_components
 
 from made_up_texts import prose
 
@@ -93,6 +95,30 @@ def test_near_copies_match_all_pairs_also_when_lists_and_clusters_are_split(
         assert all(r.n_shingles == len(shingle_set(texts[r.doc_id])) for r in rows)
 
 
+def test_parts_of_a_long_list_are_linked_through_leaders_that_join_others(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "LIST_ROWS", 2)
+    # Each signature differs from the one before in so many places: half of the first 48 lie
+    # between the third and the fourth, two in each run.
+    free = [i for i in range(48) if i % 4 > 1]
+    steps = [[], free[:8], free[8:16], [i for i in range(48) if i % 4 < 2], free[16:]]
+    signature, signatures = np.zeros(64, dtype=np.uint16), []
+    for step in steps:
+        signature[step] = 1
+        signatures.append(signature.view(np.int64).tolist())
+    first, leader, member, other_member, other_leader = signatures
+    by_part = defaultdict(list)
+    for r in spark.range(200).select("id", F.pmod(F.xxhash64("id"), F.lit(3)).alias("p")).collect():
+        by_part[r.p].append(r.id)
+    a = by_part[0][0]
+    b, c = [i for i in by_part[1] if i > a][:2]
+    d, e = [i for i in by_part[2] if i > b][:2]
+    nodes = spark.createDataFrame(
+        [(a, first), (b, leader), (c, member), (d, other_leader), (e, other_member)],
+        "node long, signature array<long>")
+    groups = connected_components(near_dedup._candidate_links(nodes)).collect()
+    assert len(groups) == 5 and len({r.component for r in groups}) == 1
+
+
 def test_near_copies_of_odd_rows(documents, odd_rows):
     docs = documents(odd_rows).withColumn("node", F.lit(1))
     rows = near_dedup.group_near_copies(docs).collect()

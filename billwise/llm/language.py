@@ -2,8 +2,9 @@
 
 A text becomes a vector of hashed three-byte grams, weighted by TF-IDF and normalised. Each
 language has several centroids, found by clustering a bounded sample of its labelled texts;
-a text gets the language of the centroid with the highest cosine. A text too far from every
-centroid, compared with how near the sample's own texts lie, is marked as rejected.
+a text gets the language of the centroid with the highest cosine. A text is marked as rejected
+if that cosine is nearer to what texts of other languages reach than to what nearly all texts of
+the language itself do. Texts of few grams have low cosines everywhere, so less is asked of them.
 """
 
 from __future__ import annotations
@@ -23,8 +24,11 @@ GRAMS = 1 << GRAM_BITS
 # Labelled texts that each language's centroids are fitted on, at most about so many.
 SAMPLE_PER_LANGUAGE = 400
 CENTROIDS = 3
-# A text is rejected below this share of the similarity that nearly all sampled texts reach.
+# With a single language to learn from, a text is rejected below this share of the similarity
+# that nearly all sampled texts reach.
 REJECT_BELOW = 0.25
+# Texts with fewer distinct grams are held to lower cosines.
+FULL_GRAMS = 100
 UNKNOWN = "und"
 SEED = 6
 
@@ -59,6 +63,11 @@ def vectors(texts: list[str], idf: np.ndarray) -> np.ndarray:
     return weighted / np.where(length > 0, length, 1)
 
 
+def expected_share(points: np.ndarray) -> np.ndarray:
+    """The share of a long text's cosine that each text can reach with its number of grams."""
+    return np.sqrt(np.clip(np.count_nonzero(points, axis=1), 1, FULL_GRAMS) / FULL_GRAMS)
+
+
 def cluster(points: np.ndarray, k: int, rounds: int = 12) -> tuple[np.ndarray, np.ndarray]:
     """Up to ``k`` unit centroids by spherical k-means, and each point's nearest. Starts from
     the point nearest to the mean and then those farthest from the centroids so far."""
@@ -75,7 +84,7 @@ def cluster(points: np.ndarray, k: int, rounds: int = 12) -> tuple[np.ndarray, n
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``floors``: the cosine under which each centroid rejects a text."""
+    """``floors``: the cosine under which each centroid rejects a text of many grams."""
 
     languages: list[str]
     idf: np.ndarray
@@ -92,17 +101,18 @@ class LanguageModel:
         @F.pandas_udf("lang string, score double, rejected boolean")
         def nearest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             for texts in batches:
-                best, score = [], []
+                best, score, share = [], [], []
                 for at in range(0, len(texts), _TEXTS):
                     part = vectors(texts.iloc[at:at + _TEXTS].tolist(), model.idf)
                     cosines = part @ model.centroids.T
                     best.append(cosines.argmax(axis=1))
                     score.append(cosines.max(axis=1))
+                    share.append(expected_share(part))
                 place, near = np.concatenate(best or [[]]).astype(int), np.concatenate(score or [[]])
                 yield pd.DataFrame({
                     "lang": np.array(model.languages, dtype=object)[place],
                     "score": np.clip(near, 0, 1).astype(float),
-                    "rejected": near < model.floors[place]})
+                    "rejected": near < model.floors[place] * np.concatenate(share or [[]])})
 
         has_letter = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
         none = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"),
@@ -144,24 +154,39 @@ def fit(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE,
     sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("_rows"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(SEED), "text"), 11) / float(2 ** 53)
     # One row per language.
-    sample = (known.join(F.broadcast(reliable_checkpoint(sizes)), "lang")
-              .filter(draw < sample_per_language / F.col("_rows")).select("text", "lang"))
+    sample = reliable_checkpoint(
+        known.join(F.broadcast(reliable_checkpoint(sizes)), "lang")
+        .filter(draw < sample_per_language / F.col("_rows")).select("text", "lang"))
 
     def centre(group: pd.DataFrame) -> pd.DataFrame:
         points = vectors(group["text"].tolist(), idf)
         found, nearest = cluster(points, centroids)
-        near = (points * found[nearest]).sum(axis=1)
-        floor = REJECT_BELOW * float(np.quantile(near, 0.01))
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "floor": floor,
+        near = (points * found[nearest]).sum(axis=1) / expected_share(points)
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "own": float(np.quantile(near, 0.01)),
                              "centroid": [c.tolist() for c in found]})
 
     learned = (sample.groupBy("lang").applyInPandas(
-        centre, "lang string, floor double, centroid array<float>").toPandas()
+        centre, "lang string, own double, centroid array<float>").toPandas()
         .sort_values("lang", kind="stable"))
-    return LanguageModel(
-        learned["lang"].tolist(), idf,
-        np.array(learned["centroid"].tolist(), dtype=np.float32).reshape(-1, GRAMS),
-        learned["floor"].to_numpy(dtype=float))
+    languages = learned["lang"].to_numpy(dtype=object)
+    found = np.array(learned["centroid"].tolist(), dtype=np.float32).reshape(-1, GRAMS)
+
+    def reached(group: pd.DataFrame) -> pd.DataFrame:
+        points = vectors(group["text"].tolist(), idf)
+        cosines = points @ found.T / expected_share(points)[:, None]
+        others = [name for name in np.unique(languages) if name != group["lang"].iloc[0]]
+        return pd.DataFrame({
+            "lang": pd.Series(others, dtype=object),
+            "foreign": pd.Series([np.quantile(cosines[:, languages == name].max(axis=1), 0.95)
+                                  for name in others], dtype=float)})
+
+    # One row per pair of languages.
+    foreign = (sample.groupBy("lang").applyInPandas(reached, "lang string, foreign double")
+               .groupBy("lang").agg(F.max("foreign").alias("foreign")).toPandas()
+               .set_index("lang")["foreign"].reindex(languages).to_numpy(dtype=float))
+    own = learned["own"].to_numpy(dtype=float)
+    floors = np.where(np.isnan(foreign), REJECT_BELOW * own, np.minimum(own, (own + foreign) / 2))
+    return LanguageModel(languages.tolist(), idf, found, floors)
 
 
 def is_held_out(doc_id: Column, folds: int = 5) -> Column:

@@ -90,6 +90,18 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert total > 100 and right >= 0.97 * total and rejected <= 0.01 * total
 
 
+@pytest.mark.parametrize("left_out", ["de", "fr"])
+def test_texts_of_an_unlearned_language_are_rejected(spark, data_dir, left_out):
+    docs = read_table(spark, f"{data_dir}/sf0.01", "documents").filter("lang is not null")
+    held_out = language.is_held_out(F.col("doc_id"))
+    model = language.fit(docs.filter(~held_out & (F.col("lang") != left_out)))
+    judged = docs.filter(held_out | (F.col("lang") == left_out)).select(
+        (F.col("lang") == left_out).alias("foreign"), model.judge(F.col("text")).alias("found"))
+    share = {r.foreign: r.rejected for r in judged.groupBy("foreign").agg(
+        F.avg(F.col("found.rejected").cast("int")).alias("rejected")).collect()}
+    assert share[True] >= 0.9 and share[False] <= 0.01, share
+
+
 def test_languages_of_odd_rows(documents, odd_rows):
     docs = documents(odd_rows + [(70, "123 !?")]).withColumn("language", F.lit("old"))
     found = {r.doc_id: r.language for r in language.identify_languages(docs).collect()}

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwise.llm import (decontaminate, exact_dedup, language, licenses, line_dedup, mixing,
-                          near_dedup, pii, sharding, web_text)
+                          near_dedup, pii, sharding, vector_codes, web_text)
 from billwise.llm.text import read_table
+from billwise.session import broadcast_if_small, reliable_checkpoint
 
 
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
@@ -84,3 +87,22 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     return (web_text.extract_text(read_table(spark, root, "pages"))
             .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding as a 16-byte code, with its own error and that of all with its label."""
+    vectors = read_table(spark, root, "embeddings").select("vec_id", "label", "embedding")
+    books = vector_codes.learn_codebooks(vectors)
+    if books is None:
+        return spark.createDataFrame([], "vec_id long, code string, error long, "
+                                         "label_error long, codebooks_sha256 string")
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel())).encode()).hexdigest()
+    coded = reliable_checkpoint(vector_codes.encode(vectors, books).select(
+        "vec_id", "label", "error",
+        F.lower(F.array_join(F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")), ""))
+        .alias("code")))
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(
+        F.sum("error").alias("label_error"))
+    return (coded.join(broadcast_if_small(by_label), F.col("label").eqNullSafe(F.col("_label")))
+            .select("vec_id", "code", "error", "label_error",
+                    F.lit(digest).alias("codebooks_sha256")))

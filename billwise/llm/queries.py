@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwise.llm import (decontaminate, exact_dedup, language, licenses, line_dedup, mixing,
-                          near_dedup, pii, sharding, vector_codes, web_text)
+                          near_dedup, pii, sharding, url_filter, vector_codes, web_text)
 from billwise.llm.text import read_table
 from billwise.session import broadcast_if_small, reliable_checkpoint
 
@@ -106,3 +106,9 @@ def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
     return (coded.join(broadcast_if_small(by_label), F.col("label").eqNullSafe(F.col("_label")))
             .select("vec_id", "code", "error", "label_error",
                     F.lit(digest).alias("codebooks_sha256")))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's url is allowed, by which rule or by its likeness to ruled ones."""
+    return (url_filter.judge_urls(read_table(spark, root, "pages").select("page_id", "url"))
+            .select("page_id", "host", "path", "rule", "verdict", "score"))

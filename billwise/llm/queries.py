@@ -7,10 +7,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billwise.llm import (decontaminate, exact_dedup, language, licenses, line_dedup, mixing,
-                          near_dedup, pii, sharding, url_filter, vector_codes, web_text)
+from billwise.llm import (decontaminate, exact_dedup, language, lexical_search, licenses,
+                          line_dedup, mixing, near_dedup, pii, sharding, url_filter,
+                          vector_codes, web_text)
 from billwise.llm.text import read_table
-from billwise.session import broadcast_if_small, reliable_checkpoint
+from billwise.session import broadcast_if_small, reliable_checkpoint, scratch_path
 
 
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
@@ -112,3 +113,12 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's url is allowed, by which rule or by its likeness to ruled ones."""
     return (url_filter.judge_urls(read_table(spark, root, "pages").select("page_id", "url"))
             .select("page_id", "host", "path", "rule", "verdict", "score"))
+
+
+def benchmark_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that have most in common with each benchmark item, word by word."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    folder = scratch_path(spark, "lexical-index")
+    lexical_search.build_index(docs).write.parquet(folder)
+    return lexical_search.search(spark.read.parquet(folder), docs,
+                                 read_table(spark, root, "benchmark"))

@@ -40,6 +40,10 @@ STANDARD_CLIENT_COLUMNS = ("file_name", "line_no") + CLIENT_COLUMNS
 STANDARD_INVOICE_COLUMNS = ("file_name", "line_no") + INVOICE_COLUMNS
 
 
+# Profiles of stored tables, by session: a table is profiled again only once it has changed.
+_known_profiles: dict[tuple, DataFrame] = {}
+
+
 class FamilyPlan:
     """Role decisions and judged lines of one family (clients or invoices)."""
 
@@ -55,7 +59,13 @@ class FamilyPlan:
         """Wide per-file profile, materialized once in the checkpoint folder."""
         if feed.name not in self._profiles:
             needed = needed_tests(feed.columns, self.scheme)
-            self._profiles[feed.name] = self.materialize(profile_wide(feed, needed))
+            key = (feed.lines.sparkSession.sparkContext.applicationId, feed.version, needed)
+            found = _known_profiles.get(key) if feed.version else None
+            if found is None:
+                found = self.materialize(profile_wide(feed, needed))
+                if feed.version:
+                    _known_profiles[key] = found
+            self._profiles[feed.name] = found
         return self._profiles[feed.name]
 
     def roles(self, feed: Feed) -> DataFrame:

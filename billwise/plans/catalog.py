@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwise.operators import analytics as A
-from billwise.operators import approx, catalogs, linking, quality, revenue
+from billwise.operators import (approx, catalogs, double_billing, linking, payers, quality,
+                                revenue)
+from billwise.operators.learned_roles import learned_column_roles as learn_roles
 from billwise.operators.profile import column_profile as profile_feeds
 from billwise.operators.records import standardize_records
 from billwise.operators.standardize import union_all
 from billwise.plans.billing import BillingSources
-from billwise.session import prepare
+from billwise.session import prepare, scratch_path
 from billwise.sources import landing
+from billwise.sources import payments as bank
 from billwise.sources.feeds import LANDING_FILES, LANDING_LINES, read_table
 
 # Billing model -------------------------------------------------------------------------------
@@ -212,6 +215,13 @@ def _judged(b: BillingSources) -> DataFrame:
             .unionByName(b.invoices.judged().select(*_DROP_REASONS)))
 
 
+def learned_column_roles(spark: SparkSession, root: str) -> DataFrame:
+    """What each export column holds, learned from the values of all other files."""
+    b = BillingSources(spark, root)
+    return learn_roles(b.clients.feeds + b.invoices.feeds,
+                       b.clients.roles_long().unionByName(b.invoices.roles_long()))
+
+
 def invalid_key_rows(spark: SparkSession, root: str) -> DataFrame:
     return quality.invalid_key_rows(_judged(BillingSources(spark, root)))
 
@@ -250,6 +260,30 @@ def shared_name_client_groups(spark: SparkSession, root: str) -> DataFrame:
         BillingSources(spark, root).standardized_clients(distinct=False))
 
 
+def double_billed_invoices(spark: SparkSession, root: str) -> DataFrame:
+    return double_billing.double_billed_invoices(_invoices(spark, root))
+
+
+# Bank payments -------------------------------------------------------------------------------
+
+
+def ingest_payments(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """The records of all payment files. Those with too many fields go to the ``quarantine``
+    folder, a new one among the session's work files by default."""
+    prepare(spark)
+    parsed = bank.parsed_payments(read_table(spark, root, bank.PAYMENT_LINES))
+    bank.quarantined_payments(parsed).write.mode("overwrite").parquet(
+        quarantine or scratch_path(spark, "payments-quarantine"))
+    return bank.payments(parsed)
+
+
+def match_payer_names(spark: SparkSession, root: str) -> DataFrame:
+    """The client behind each payer's name on invoices and bank payments."""
+    names = (read_table(spark, root, "invoice_feed_b").select("payer")
+             .union(ingest_payments(spark, root).select("payer")))
+    return payers.match_payer_names(names, BillingSources(spark, root).merged_clients)
+
+
 # Value catalogs ------------------------------------------------------------------------------
 
 

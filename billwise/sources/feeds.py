@@ -41,10 +41,12 @@ def distinct_lines(df: DataFrame) -> DataFrame:
 
 @dataclass
 class Feed:
-    """One feed table: its name (reported as ``feed``) and its raw lines."""
+    """One feed table: its name (reported as ``feed``), its raw lines and, if they are all lines of
+    a stored table, that table's ``version``."""
 
     name: str
     lines: DataFrame
+    version: tuple | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -66,5 +68,13 @@ def spread_lines(lines: DataFrame) -> DataFrame:
     return lines
 
 
+def stored_version(table: DataFrame) -> tuple:
+    """Changes whenever a stored table is written: its data files, with sizes and times."""
+    files = table.select("_metadata.file_path", "_metadata.file_size",
+                         "_metadata.file_modification_time")
+    return tuple(sorted(map(tuple, files.distinct().collect())))
+
+
 def read_feeds(spark: SparkSession, root: str, names: tuple[str, ...]) -> list[Feed]:
-    return [Feed(n, spread_lines(read_table(spark, root, n))) for n in names]
+    tables = [(n, read_table(spark, root, n)) for n in names]
+    return [Feed(n, spread_lines(t), stored_version(t)) for n, t in tables]

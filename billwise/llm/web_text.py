@@ -1,9 +1,10 @@
 """Main text of web pages by wrapper induction.
 
 Pages of one host share a template. A few pages of each host are aligned by simple tree
-matching: nodes with the same text everywhere belong to the template, those that differ are
-slots. An article that holds most of the varying text is the host's content slot; without one,
-everything outside of menus and the like is content, except the template's own text. The wrapper
+matching: text that is the same everywhere belongs to the template, text that differs to slots. An
+article that holds most of the varying text is the host's content slot; without one, everything
+outside of menus and the like is content. Names such as "sidebar" in an element's class are only
+hints: where most of a host's varying text stands in such elements, they don't count. The wrapper
 learned this way, one small row per host, is then applied to every page of the host.
 """
 
@@ -23,6 +24,10 @@ from billwise.session import broadcast_if_small, reliable_checkpoint
 # Pages of each host that its wrapper is learned from, at most.
 PAGES_PER_HOST = 8
 SEED = 9
+# Shorter texts that stay the same among others that vary are labels, as in tables.
+LABEL_WORDS = 3
+# Characters of all templates together that may be sent to every task.
+BROADCAST_CHARS = 50_000_000
 
 RAW = {"script", "style", "title", "textarea", "iframe", "noscript", "template", "svg"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source",
@@ -34,14 +39,20 @@ BLOCKS = CONTAINERS | {
     "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "head", "header", "hr", "li",
     "nav", "ol", "p", "pre", "summary", "tfoot", "th", "thead", "ul"}
 LANDMARKS = {"article", "main"}
-# Elements, and words of class, id or role, that mark what isn't part of an article.
+# Elements that aren't part of an article, and words of class, id or role that hint at it.
 ASIDE_TAGS = {"aside", "button", "dialog", "footer", "form", "head", "header", "menu", "nav",
               "select"}
 ASIDE_WORDS = {
     "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs",
-    "comment", "comments", "consent", "cookie", "cookies", "disqus", "footer", "header", "menu",
-    "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related",
+    "consent", "cookie", "cookies", "footer", "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related",
     "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
+COMMENT_WORDS = {"comment", "comments", "disqus"}
+# Names with one of these, such as "no-sidebar", tell how a page is laid out.
+LAYOUT_WORDS = {"closed", "has", "no", "off", "open", "with", "without"}
+# How surely a text is beside the article.
+CONTENT, HINTED, BESIDE = 0, 1, 2
+# Hints count if the text without them is at least this share of the text with them.
+LEAST_SHARE = 0.25
 # Opening one of these closes an open element of the same family.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
             "td": {"td", "th"}, "th": {"td", "th"}}
@@ -50,15 +61,17 @@ DEEPEST_PATH = 40
 
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""")
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_LANDMARK = re.compile(r"<(?:article|main)[\s>]", re.I)
+_IN_LANDMARK = re.compile(r"/(?:article|main)\b")
 _RAW_END = {tag: re.compile(rf"</{tag}[\s/>]", re.I) for tag in RAW}
 
 
 class Piece(NamedTuple):
-    """A run of text: the path of its element, whether that is outside of any article, and the
-    number of its block."""
+    """A run of text: the path of its element, whether that is beside the article, and the number
+    of its block."""
 
     path: str
-    aside: bool
+    aside: int
     block: int
     text: str
 
@@ -66,13 +79,13 @@ class Piece(NamedTuple):
 class _Open(NamedTuple):
     tag: str
     path: str
-    aside: bool
+    aside: int
 
 
 def read_pieces(html: str) -> Iterator[Piece]:
     """The texts of a page in order. Reads malformed pages as browsers do in the common cases:
     paragraphs, items and cells may lack their end tags, stray end tags are ignored."""
-    stack = [_Open("", "", False)]
+    stack = [_Open("", "", CONTENT)]
     at, block = 0, 0
     while at < len(html):
         mark = html.find("<", at)
@@ -127,15 +140,30 @@ def _open(stack: list[_Open], name: str, attributes: str) -> None:
         elif tag in LISTS or tag in CONTAINERS and not closes:
             break
     marks = " ".join(next(filter(None, m), "") for m in _MARKS.findall(attributes)).lower()
-    words = set(re.split(r"[^a-z]+", marks))
     above = stack[-1]
     path = above.path
     if path.count("/") < DEEPEST_PATH:
         path += f"/{name}" + (f".{marks.split()[0]}" if marks.split() else "")
-    own = name in ASIDE_TAGS or (name not in ("html", "body", *LANDMARKS)
-                                 and bool(words & ASIDE_WORDS))
-    # An article that stands in a marked element counts; one within comments or a menu doesn't.
-    stack.append(_Open(name, path, own or above.aside))
+    # An article counts also where its surroundings carry a hint, but not within comments.
+    aside = CONTENT if name in LANDMARKS and above.aside == HINTED else above.aside
+    if name == "header" and _IN_LANDMARK.search(above.path):
+        pass  # the article's own headline
+    elif name in ASIDE_TAGS:
+        aside = BESIDE
+    elif name not in ("html", "body", *LANDMARKS):
+        aside = max(aside, _hint(marks))
+    stack.append(_Open(name, path, aside))
+
+
+def _hint(marks: str) -> int:
+    """What the names in class, id and role say about an element."""
+    found = CONTENT
+    for mark in marks.split():
+        words = set(re.split(r"[^a-z]+", mark))
+        if not words & LAYOUT_WORDS:
+            found = max(found, BESIDE if words & COMMENT_WORDS else
+                        HINTED if words & ASIDE_WORDS else CONTENT)
+    return found
 
 
 def _placed(path: str, text: str) -> str:
@@ -154,10 +182,25 @@ class Node:
         return own + sum(c.chars(varying) for c in self.children.values())
 
 
-def page_tree(html: str) -> Node:
+def hints_count(pages: list[str]) -> bool:
+    """Whether elements whose names hint at it really are beside the article. Only text that
+    differs between the pages tells, and only that of articles where there are any."""
+    articles = any(_LANDMARK.search(html) for html in pages)
+    found = [[(p.aside, _placed(p.path, p.text), len(p.text)) for p in read_pieces(html)
+              if p.aside < BESIDE and (not articles or _IN_LANDMARK.search(p.path))]
+             for html in pages]
+    same = set.intersection(*[{placed for _, placed, _ in f} for f in found]) if len(found) > 1 else ()
+    chars = [0, 0]
+    for pieces in found:
+        for aside, placed, length in pieces:
+            chars[aside] += length * (placed not in same)
+    return chars[CONTENT] >= LEAST_SHARE * chars[HINTED]
+
+
+def page_tree(html: str, most: int = CONTENT) -> Node:
     root = Node("")
     for piece in read_pieces(html):
-        if piece.aside or not piece.text.strip():
+        if piece.aside > most or not piece.text.strip():
             continue
         node, path = root, ""
         for step in piece.path.split("/")[1:]:
@@ -191,24 +234,31 @@ def match_trees(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
 
 class Wrapper(NamedTuple):
     """``slot``: path of the article, empty if the whole page may hold content; ``template``:
-    texts that are the same on all pages, each after its path, unless the slot is an article."""
+    texts that are the same on all pages, each after its path; ``most``: how surely a text may
+    seem to be beside the article and still count."""
 
     slot: str
     template: list[str]
+    most: int = CONTENT
 
 
 def induce(pages: list[str]) -> Wrapper:
     """The wrapper of pages that share a template."""
-    trees = [page_tree(html) for html in pages]
+    most = CONTENT if hints_count(pages) else HINTED
+    trees = [page_tree(html, most) for html in pages]
     first = max(trees, key=lambda t: t.chars(set()))
     varying, matched, texts = set(), {}, {}
     for tree in trees:
         if tree is not first:
             for mine, other in match_trees(first, tree)[1]:
                 matched[mine.path] = matched.get(mine.path, 0) + 1
-                texts[mine.path] = mine.text.splitlines()
+                lines = texts.setdefault(mine.path, set(mine.text.splitlines()))
+                lines.intersection_update(other.text.splitlines())
                 if mine.text != other.text:
                     varying.add(mine.path)
+    constant = {_placed(p, text) for p, times in matched.items()
+                if times == len(trees) - 1 >= 2 for text in texts[p]
+                if p not in varying or len(text.split()) >= LABEL_WORDS}
     node = first
     while node.children:
         step, heaviest = max(node.children.items(), key=lambda c: c[1].chars(varying))
@@ -217,24 +267,26 @@ def induce(pages: list[str]) -> Wrapper:
             break
         node = heaviest
         if step.partition(".")[0] in LANDMARKS:
-            return Wrapper(node.path, [])
-    constant = {_placed(p, text) for p, times in matched.items()
-                if times == len(trees) - 1 >= 2 and p not in varying for text in texts[p]}
-    return Wrapper("", sorted(constant) if varying else [])
+            inside = [t for t in constant if f"{t}/".startswith((f"{node.path}/", f"{node.path}\n"))]
+            # Articles that are mostly the same are copies, not a template.
+            copies = sum(map(len, inside)) > 0.5 * node.chars(set(matched))
+            return Wrapper(node.path, [] if copies else sorted(inside), most)
+    return Wrapper("", sorted(constant) if varying else [], most)
 
 
-def extract(html: str | None, slot: str | None, template: frozenset[str] = frozenset()) -> str:
+def extract(html: str | None, slot: str | None, template: frozenset[str] = frozenset(),
+            most: int | None = None) -> str:
     """The text of the page's content slot, one line per block, without blocks that hold only
     text of the template. A page without that slot gives its articles, or else everything outside
     of menus, forms and the like."""
-    pieces = [p for p in read_pieces(html or "") if not p.aside]
+    pieces = [p for p in read_pieces(html or "") if p.aside <= (most or CONTENT)]
     inside = [p for p in pieces if slot is not None and f"{p.path}/".startswith(f"{slot}/")]
     if template:
         own = {p.block for p in inside
                if p.text.strip() and _placed(p.path, p.text) not in template}
         inside = [p for p in inside if p.block in own]
     if not any(p.text.strip() for p in inside):
-        inside = [p for p in pieces if re.search(r"/(?:article|main)\b", p.path)] or pieces
+        inside = [p for p in pieces if _IN_LANDMARK.search(p.path)] or pieces
     blocks: dict[int, list[str]] = {}
     for p in inside:
         blocks.setdefault(p.block, []).append(p.text)
@@ -247,7 +299,7 @@ def host(url: Column) -> Column:
 
 
 def learn_wrappers(pages: DataFrame, pages_per_host: int = PAGES_PER_HOST) -> DataFrame:
-    """host, slot and template: one row per host of ``pages`` (url, html).
+    """host, slot, template and most: one row per host of ``pages`` (url, html).
 
     Each host's pages are the ones with the smallest hashes under several seeds, found by an
     aggregate, so that a host of any size gives a few pages and no task sees all of it.
@@ -263,11 +315,11 @@ def learn_wrappers(pages: DataFrame, pages_per_host: int = PAGES_PER_HOST) -> Da
     def wrapper(group: pd.DataFrame) -> pd.DataFrame:
         found = induce(sorted(set(group["html"])))
         return pd.DataFrame({"host": [group["host"].iloc[0]], "slot": [found.slot],
-                             "template": [found.template]})
+                             "template": [found.template], "most": [found.most]})
 
     return (marked.join(broadcast_if_small(chosen), ["host", "content"])
             .dropDuplicates(["host", "content"]).groupBy("host")
-            .applyInPandas(wrapper, "host string, slot string, template array<string>"))
+            .applyInPandas(wrapper, "host string, slot string, template array<string>, most int"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -277,14 +329,19 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
 
     @F.pandas_udf("string")
-    def apply(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for html, slot, template in batches:
-            yield pd.Series([extract(h, s, frozenset(() if t is None else t))
-                             for h, s, t in zip(html, slot, template)], dtype=object)
-
-    # One row per host.
-    wrappers = broadcast_if_small(reliable_checkpoint(
-        learn_wrappers(pages).withColumnRenamed("host", "_host")))
+    def apply(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        for html, slot, template, most in batches:
+            yield pd.Series([extract(h, s, frozenset(() if t is None else t), int(m or 0))
+                             for h, s, t, m in zip(html, slot, template, most)], dtype=object)
+
+    # One row per host, which may hold a long template.
+    wrappers = reliable_checkpoint(learn_wrappers(pages).select(
+        F.col("host").alias("_host"), F.struct("slot", "template", "most").alias("_wrapper")))
+    chars = wrappers.agg(F.sum(F.length(F.array_join("_wrapper.template", "")))).first()[0] or 0
+    if chars <= BROADCAST_CHARS:
+        wrappers = broadcast_if_small(wrappers)
+    found = lambda field: F.col(f"_wrapper.{field}")
     return (pages.drop("text").join(wrappers, host(F.col("url")) == F.col("_host"), "left")
-            .withColumn("text", apply("html", "slot", "template"))
+            .withColumn("text", apply("html", found("slot"), found("template"),
+                                      F.coalesce(found("most"), F.lit(CONTENT))))
             .select(*[c for c in pages.columns if c != "text"], "text"))

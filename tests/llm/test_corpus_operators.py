@@ -147,6 +147,49 @@ def test_only_text_equal_to_the_template_is_removed():
     assert read(page("A lead", "Summary", "words")) == "A lead\nwords"
 
 
+SITES = {
+    # Made-up sites; {0} is the title, {1} the text, {2} differs from page to page.
+    "layout names": """<div class="site no-sidebar has-menu"><nav>Home</nav><article><h1>{0}</h1>
+        <p>{1}</p></article></div>""",
+    "site builder": """<header>Site</header><div class="elementor-widget"><h1>{0}</h1></div>
+        <div class="elementor-widget elementor-widget-text"><p>{1}</p></div><footer>{2}</footer>""",
+    "article in a marked box": """<div class="widget"><main class="x"><h1>{0}</h1><p>{1}</p></main>
+        </div><div class="sidebar">{2} recent posts</div>""",
+    "headline in a header": """<header>Site</header><article><header class="entry-header">
+        <h1>{0}</h1></header><p>{1}</p><div class="social">Share {2}</div></article>""",
+    "repeated text within": """<article><h1>{0}</h1><p>Get our app today</p><p>{1}</p></article>""",
+    "articles as comments": """<article class="comments-open"><h1>{0}</h1><p>{1}</p></article>
+        <section id="comments"><article><p>I agree {2} """ + "and more " * 300 + "</p></article></section>",
+    "plain": """<div id="menu">{2} menu</div><div class="post"><h1>{0}</h1><p>{1}</p></div>
+        <div class="ad">{2} offers</div><div>All rights reserved</div>""",
+}
+
+
+def test_main_text_of_made_up_sites(spark):
+    rows, expected = [], {}
+    for s, (name, page) in enumerate(SITES.items()):
+        for i in range(5):
+            title, text = f"Title {i}", prose(10 * s + i, 40)
+            expected[name, i] = f"{title}\n{text}"
+            rows.append((name, i, f"http://site{s}.test/{i}",
+                         f"<html><body>{page.format(title, text, prose(i + 900, 3))}</body></html>"))
+    pages = spark.createDataFrame(rows, "site string, page int, url string, html string")
+    assert {(r.site, r.page): r.text for r in web_text.extract_text(pages).collect()} == expected
+
+
+def test_copies_of_an_article_are_no_template():
+    pages = [f"<article><h1>Same</h1><p>{prose(1, 60)}</p><p>seen {i}</p></article>" for i in range(6)]
+    found = web_text.induce(pages)
+    assert web_text.extract(pages[2], *found[:1], frozenset(found.template), found.most) == (
+        f"Same\n{prose(1, 60)}\nseen 2")
+
+
+def test_an_advert_beside_an_empty_article_is_no_text():
+    page = "<div class=ad>Buy this</div><article></article>"
+    found = web_text.induce([page])
+    assert web_text.extract(page, found.slot, frozenset(found.template), found.most) == ""
+
+
 def test_main_text_of_odd_pages(spark):
     rows = [(1, None, None), (2, "", ""), (3, None, "plain &lt;text&gt;  here"),
             (4, "http://b", "<article>a < b<p>c</article"), (5, "http://b", "<!-- open"),

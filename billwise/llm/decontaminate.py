@@ -3,18 +3,18 @@
 An item may differ from its passage in a document by up to k character edits. Split into k + 1
 pieces, at least one piece then stands in the document unchanged. One automaton finds the exact
 pieces of all items in a single pass over each text; every place that a hit points to is then
-verified with Myers' bit-parallel edit distance. Very short items match only as they are, and
-only as whole words.
+verified with Myers' bit-parallel edit distance. The spaces around an item belong to it, so a match
+inside of longer words costs edits, and items too short for any edit match only as whole words.
 """
 
 from __future__ import annotations
 
 import re
-import unicodedata
 from collections.abc import Iterator
 
 import ahocorasick
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,33 +22,31 @@ from billwise.llm.text import ascii_lower
 
 # Edits allowed, as a share of an item's length.
 ERROR_SHARE = 0.06
-# Items of fewer words match only exactly and between word boundaries.
-FUZZY_WORDS = 5
 # Scripts without spaces between words: Thai to Tibetan, Burmese, Khmer, Japanese and Chinese.
 _UNSPACED = ("\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
              "\uf900-\ufaff\U00020000-\U0003ffff")
-_WORD = re.compile(f"[{_UNSPACED}]|[^\\s{_UNSPACED}]+")
 _UNSPACED_LETTER = re.compile(f"[{_UNSPACED}]")
-# Benchmark text handled in one pass over the documents.
-BLOCK_CHARS = 20_000_000
+# Benchmark text handled in one pass over the documents. Its automaton takes about 60 bytes per
+# character, 240 MB at most, in each Python worker.
+BLOCK_CHARS = 4_000_000
 
 
 def normalised(text: Column) -> Column:
-    """Lower-cased, with each run of ASCII white space and punctuation as one space."""
-    return F.trim(F.regexp_replace(ascii_lower(F.coalesce(text, F.lit(""))),
-                                   r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
+    """Lower-cased, with one space for everything between letters and digits, also where a script
+    without spaces meets another."""
+    text = ascii_lower(F.coalesce(text, F.lit("")))
+    ascii_only = F.length(text) == F.octet_length(text)
+    words = F.when(ascii_only, F.regexp_replace(text, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")
+                   ).otherwise(F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}]+", " "))
+    meets = (f"(?<=[{_UNSPACED}])(?=[^ {_UNSPACED}])|(?<=[^ {_UNSPACED}])(?=[{_UNSPACED}])")
+    return F.trim(F.when(ascii_only | ~words.rlike(f"[{_UNSPACED}]"), words)
+                  .otherwise(F.regexp_replace(words, meets, " ")))
 
 
-def is_short(item: str) -> bool:
-    """Whether the item has few words; each letter of a script without spaces counts as one."""
-    return sum(1 for _ in zip(range(FUZZY_WORDS), _WORD.finditer(item))) < FUZZY_WORDS
-
-
-def splits_word(text: str, at: int) -> bool:
-    """Whether the letters or digits before and after a position belong to one word."""
-    return 0 < at < len(text) and all(
-        unicodedata.category(c)[0] in "LMN" and not _UNSPACED_LETTER.match(c)
-        for c in text[at - 1:at + 1])
+def with_edges(item: str) -> str:
+    """The item between the spaces that have to surround it, unless its script has none."""
+    before, after = ("" if _UNSPACED_LETTER.match(c) else " " for c in (item[0], item[-1]))
+    return before + item + after
 
 
 def pieces(item: str, errors: int) -> list[tuple[int, str]]:
@@ -85,11 +83,11 @@ def least_distance(pattern: str, text: str, most: int) -> int:
 
 
 class ItemIndex:
-    """The pieces of a block of items; the automaton is built once per Python worker."""
+    """The pieces of a block of items. The automaton is built where it is first used; shared as a
+    broadcast, that is once per Python worker."""
 
     def __init__(self, items: list[tuple[int, str]], error_share: float = ERROR_SHARE):
-        # Short items have -1 errors.
-        self.items = [(number, text, -1 if is_short(text) else int(len(text) * error_share))
+        self.items = [(number, with_edges(text), int(len(text) * error_share))
                       for number, text in items]
         self._automaton = None
 
@@ -100,7 +98,7 @@ class ItemIndex:
         if self._automaton is None:
             found: dict[str, list[tuple[int, int]]] = {}
             for i, (_, text, errors) in enumerate(self.items):
-                for at, piece in pieces(text, max(errors, 0)):
+                for at, piece in pieces(text, errors):
                     found.setdefault(piece, []).append((i, at))
             self._automaton = ahocorasick.Automaton()
             for piece, owners in found.items():
@@ -112,15 +110,12 @@ class ItemIndex:
         """(item, edits) of every item that stands in ``text``."""
         if not self.items:
             return []
+        text = f" {text} "
         tried: set[tuple[int, int]] = set()
         best: dict[int, int] = {}
         for end, (length, owners) in self._built().iter(text):
             for i, at in owners:
                 number, item, errors = self.items[i]
-                if errors < 0:
-                    if not splits_word(text, end + 1 - length) and not splits_word(text, end + 1):
-                        best[number] = 0
-                    continue
                 # Starts within one stride are covered by the same window.
                 stride = errors + 1
                 block = (end + 1 - length - at) // stride
@@ -148,13 +143,13 @@ def benchmark_blocks(benchmark: DataFrame, block_chars: int = BLOCK_CHARS,
         yield ItemIndex([(r["item_id"], r["text"]) for r in rows], error_share)
 
 
-def leaked_items(text: Column, index: ItemIndex) -> Column:
-    """Array of (item_id, edits) for the items of ``index`` in a text column."""
+def leaked_items(text: Column, index: Broadcast) -> Column:
+    """Array of (item_id, edits) for the items of a shared ``ItemIndex`` in a text column."""
 
     @F.pandas_udf("array<struct<item_id: long, edits: int>>")
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([[{"item_id": i, "edits": e} for i, e in index.find(t)]
+            yield pd.Series([[{"item_id": i, "edits": e} for i, e in index.value.find(t)]
                              for t in texts])
 
     return search(normalised(text))
@@ -164,12 +159,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, **blocks) -> DataFrame:
     """One row per document and benchmark item found in it: doc_id, item_id, edits.
 
     Case, punctuation and white space don't matter. Null or empty texts and items match
-    nothing; repeated rows give repeated results. Items of under ``FUZZY_WORDS`` words must stand
-    in the document exactly and as whole words.
+    nothing; repeated rows give repeated results. An item may be changed by ``ERROR_SHARE`` of its
+    length, so one of under 17 letters must stand in the document exactly and as whole words.
     """
     found = None
     for index in benchmark_blocks(benchmark, **blocks):
-        part = docs.select("doc_id", F.inline(leaked_items(F.col("text"), index)))
+        shared = docs.sparkSession.sparkContext.broadcast(index)
+        part = docs.select("doc_id", F.inline(leaked_items(F.col("text"), shared)))
         found = part if found is None else found.union(part)
     return found
 
@@ -177,6 +173,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, **blocks) -> DataFrame:
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, **blocks) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
     for index in benchmark_blocks(benchmark, **blocks):
-        docs = (docs.withColumn("_leaks", leaked_items(F.col("text"), index))
+        shared = docs.sparkSession.sparkContext.broadcast(index)
+        docs = (docs.withColumn("_leaks", leaked_items(F.col("text"), shared))
                 .filter(F.size("_leaks") == 0).drop("_leaks"))
     return docs

@@ -151,3 +151,29 @@ def test_short_items_match_as_whole_words_and_long_ones_need_no_spaces(spark, do
     rows = decontaminate.find_leaks(docs, benchmark).collect()
     assert {(r.doc_id, r.item_id, r.edits) for r in rows} == {(0, 0, 0), (2, 1, 0), (3, 2, 0),
                                                               (4, 3, 1)}
+
+
+def test_leaks_equal_comparing_every_item_with_every_document(spark, documents):
+    # Few letters, so that items also stand inside of longer words and close to each other.
+    draw = random.Random(6)
+    word = lambda: "".join(draw.choices("ab", k=draw.randint(1, 3)))
+    items = [" ".join(word() for _ in range(draw.choice([1, 4, 12, 25]))) for _ in range(60)]
+    items.append("is it a or an")
+    texts = ["this it a or another"]
+    for item in items * 2:
+        letters = list(item)
+        for _ in range(draw.randint(0, 4)):
+            letters[draw.randrange(len(letters))] = draw.choice(["", "a", "bb", " "])
+        texts.append(f"{word()}{draw.choice(['', ' ', '. '])}{''.join(letters)}{draw.choice(['', '! '])}"
+                     f"{word()}")
+    expected = set()
+    for doc_id, text in enumerate(texts):
+        plain = f" {' '.join(re.findall('[a-z]+', text))} "
+        for item_id, item in enumerate(items):
+            edits = distance(f" {item} ", plain)
+            if edits <= int(0.06 * len(item)):
+                expected.add((doc_id, item_id, edits))
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    rows = decontaminate.find_leaks(documents(texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in rows} == {(d, i) for d, i, _ in expected}
+    assert len(rows) == len(expected) > 300

@@ -59,12 +59,12 @@ def shingle_set(text: str | None) -> frozenset:
         else frozenset()
 
 
-def plain_groups(texts: dict[int, str | None]) -> dict[int, int]:
+def plain_groups(texts: dict[int, str | None], least: int = 85) -> dict[int, int]:
     sets = {i: shingle_set(t) for i, t in texts.items()}
     label = {i: i for i in texts}
     changed = True
     links = [(i, j) for i in texts for j in texts if i < j and sets[i] and sets[j]
-             and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])]
+             and 100 * len(sets[i] & sets[j]) >= least * len(sets[i] | sets[j])]
     while changed:
         changed = False
         for i, j in links:
@@ -86,11 +86,11 @@ def test_near_copies_match_all_pairs_also_when_lists_and_clusters_are_split(
             texts.append(edited(draw.choice([text, texts[-1]]), draw.randint(0, 5), draw))
     texts += [f"{passage} {prose(s, 20)}" for s in range(60, 72)] + ["Short  TEXT", "short\ntext"]
     draw.shuffle(texts)
-    expected = plain_groups(dict(enumerate(texts)))
-    for list_rows, block_nodes in ((5_000, 1_000), (2, 3)):
+    for list_rows, block_nodes, least in ((5_000, 1_000, 85), (2, 3, 85), (5_000, 1_000, 80)):
+        expected = plain_groups(dict(enumerate(texts)), least)
         monkeypatch.setattr(near_dedup, "LIST_ROWS", list_rows)
         monkeypatch.setattr(near_dedup, "BLOCK_NODES", block_nodes)
-        rows = near_dedup.group_near_copies(documents(texts)).collect()
+        rows = near_dedup.group_near_copies(documents(texts), least).collect()
         assert {r.doc_id: r.component_id for r in rows} == expected
         assert all(r.n_shingles == len(shingle_set(texts[r.doc_id])) for r in rows)
 
@@ -101,10 +101,10 @@ def test_parts_of_a_long_list_are_linked_through_leaders_that_join_others(spark,
     # between the third and the fourth, two in each run.
     free = [i for i in range(48) if i % 4 > 1]
     steps = [[], free[:8], free[8:16], [i for i in range(48) if i % 4 < 2], free[16:]]
-    signature, signatures = np.zeros(64, dtype=np.uint16), []
+    signature, signatures = np.zeros(64, dtype=np.int32), []
     for step in steps:
         signature[step] = 1
-        signatures.append(signature.view(np.int64).tolist())
+        signatures.append(signature.tolist())
     first, leader, member, other_member, other_leader = signatures
     by_part = defaultdict(list)
     for r in spark.range(200).select("id", F.pmod(F.xxhash64("id"), F.lit(3)).alias("p")).collect():
@@ -114,8 +114,8 @@ def test_parts_of_a_long_list_are_linked_through_leaders_that_join_others(spark,
     d, e = [i for i in by_part[2] if i > b][:2]
     nodes = spark.createDataFrame(
         [(a, first), (b, leader), (c, member), (d, other_leader), (e, other_member)],
-        "node long, signature array<long>")
-    groups = connected_components(near_dedup._candidate_links(nodes)).collect()
+        "node long, signature array<int>")
+    groups = connected_components(near_dedup._candidate_links(nodes, 24)).collect()
     assert len(groups) == 5 and len({r.component for r in groups}) == 1
 
 

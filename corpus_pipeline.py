@@ -23,7 +23,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    return near_dedup.drop_near_copies(docs)
+    """Keeps one of the documents that share 80 % of their shingles."""
+    return near_dedup.drop_near_copies(docs, least_percent=80)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

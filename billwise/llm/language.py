@@ -145,7 +145,8 @@ def fit(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE,
     """Learn from ``text`` and ``lang``; rows without either are left out.
 
     Gram frequencies cover all rows. Centroids are fitted on about ``sample_per_language`` texts
-    of each language, drawn by a hash of the text, in one small group per language.
+    of each language, drawn by a hash of the text, in one small group per language. A text counts
+    once there, however many copies it has.
     """
     known = labelled.select("text", "lang").filter(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -156,7 +157,9 @@ def fit(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE,
     # One row per language.
     sample = reliable_checkpoint(
         known.join(F.broadcast(reliable_checkpoint(sizes)), "lang")
-        .filter(draw < sample_per_language / F.col("_rows")).select("text", "lang"))
+        .filter(draw < sample_per_language / F.col("_rows")).select("text", "lang")
+        # Copies are drawn together; each task leaves one of them.
+        .distinct())
 
     def centre(group: pd.DataFrame) -> pd.DataFrame:
         points = vectors(group["text"].tolist(), idf)

@@ -38,7 +38,7 @@ BITS_PER_ENTRY = 12
 BLOCK_DOCS = 256
 # Limits of what a task holds at once: bits of a block, documents and terms waiting for one.
 BLOCK_BITS = 1 << 25
-WAITING_DOCS, WAITING_TERMS = 2048, 1 << 21
+WAITING_DOCS, WAITING_TERMS = 2048, 1 << 19
 # Terms of the items that are searched together.
 QUERY_TERMS = 500_000
 

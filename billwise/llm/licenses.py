@@ -51,6 +51,15 @@ def _phrase(label: str, words: str) -> Template:
     return Template(label, words, words, base=True)
 
 
+def _title(label: str, words: str) -> Template:
+    """A licence's name as it stands in titles and tags: every word is mandatory."""
+    return Template(label, words, words)
+
+
+# Identifiers that source files name after "SPDX-License-Identifier:".
+SPDX_TAGS = ("AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-4.0", "CC-BY-SA-4.0",
+             "CC0-1.0", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0",
+             "Unlicense")
 BASE_TEMPLATES = (
     _phrase("gpl", "gnu general public license"),
     _phrase("apache", "apache license"),
@@ -74,6 +83,17 @@ TEMPLATES = BASE_TEMPLATES + (
              "purpose", "distribute this software"),
     Template("unlicense", "this is free and unencumbered software released into the public "
              "domain", "unencumbered software"),
+    _title("gpl-2.0", "gnu general public license version 2"),
+    _title("gpl-3.0", "gnu general public license version 3"),
+    _title("lgpl-2.1", "gnu lesser general public license version 2 1"),
+    _title("lgpl-3.0", "gnu lesser general public license version 3"),
+    _title("apache-2.0", "apache license version 2 0"),
+    _title("mpl-2.0", "mozilla public license version 2 0"),
+    _title("cc-by", "creative commons attribution"),
+    _title("cc-by-sa", "creative commons attribution sharealike"),
+    _title("cc-by-nc", "creative commons attribution noncommercial"),
+    *[_title(tag.lower(), "spdx license identifier " + re.sub("[.-]", " ", tag.lower()))
+      for tag in SPDX_TAGS],
 )
 
 

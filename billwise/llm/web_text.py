@@ -44,8 +44,9 @@ ASIDE_TAGS = {"aside", "button", "dialog", "footer", "form", "head", "header", "
               "select"}
 ASIDE_WORDS = {
     "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs",
-    "consent", "cookie", "cookies", "footer", "header", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related",
-    "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
+    "consent", "cookie", "cookies", "footer", "header", "menu", "modal", "nav", "navbar",
+    "navigation", "newsletter", "notice", "popup", "promo", "related", "share", "sidebar",
+    "social", "sponsor", "sponsored", "subscribe", "widget"}
 COMMENT_WORDS = {"comment", "comments", "disqus"}
 # Names with one of these, such as "no-sidebar", tell how a page is laid out.
 LAYOUT_WORDS = {"closed", "has", "no", "off", "open", "with", "without"}
@@ -189,7 +190,8 @@ def hints_count(pages: list[str]) -> bool:
     found = [[(p.aside, _placed(p.path, p.text), len(p.text)) for p in read_pieces(html)
               if p.aside < BESIDE and (not articles or _IN_LANDMARK.search(p.path))]
              for html in pages]
-    same = set.intersection(*[{placed for _, placed, _ in f} for f in found]) if len(found) > 1 else ()
+    same = (set.intersection(*[{placed for _, placed, _ in f} for f in found])
+            if len(found) > 1 else set())
     chars = [0, 0]
     for pieces in found:
         for aside, placed, length in pieces:
@@ -267,7 +269,7 @@ def induce(pages: list[str]) -> Wrapper:
             break
         node = heaviest
         if step.partition(".")[0] in LANDMARKS:
-            inside = [t for t in constant if f"{t}/".startswith((f"{node.path}/", f"{node.path}\n"))]
+            inside = [t for t in constant if t.startswith((f"{node.path}/", f"{node.path}\n"))]
             # Articles that are mostly the same are copies, not a template.
             copies = sum(map(len, inside)) > 0.5 * node.chars(set(matched))
             return Wrapper(node.path, [] if copies else sorted(inside), most)

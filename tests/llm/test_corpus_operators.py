@@ -159,7 +159,7 @@ SITES = {
         <h1>{0}</h1></header><p>{1}</p><div class="social">Share {2}</div></article>""",
     "repeated text within": """<article><h1>{0}</h1><p>Get our app today</p><p>{1}</p></article>""",
     "articles as comments": """<article class="comments-open"><h1>{0}</h1><p>{1}</p></article>
-        <section id="comments"><article><p>I agree {2} """ + "and more " * 300 + "</p></article></section>",
+        <section id="comments"><article><p>I agree {2} """ + "and more " * 300,
     "plain": """<div id="menu">{2} menu</div><div class="post"><h1>{0}</h1><p>{1}</p></div>
         <div class="ad">{2} offers</div><div>All rights reserved</div>""",
 }
@@ -171,14 +171,14 @@ def test_main_text_of_made_up_sites(spark):
         for i in range(5):
             title, text = f"Title {i}", prose(10 * s + i, 40)
             expected[name, i] = f"{title}\n{text}"
-            rows.append((name, i, f"http://site{s}.test/{i}",
-                         f"<html><body>{page.format(title, text, prose(i + 900, 3))}</body></html>"))
+            html = f"<html><body>{page.format(title, text, prose(i + 900, 3))}"
+            rows.append((name, i, f"http://site{s}.test/{i}", html))
     pages = spark.createDataFrame(rows, "site string, page int, url string, html string")
     assert {(r.site, r.page): r.text for r in web_text.extract_text(pages).collect()} == expected
 
 
 def test_copies_of_an_article_are_no_template():
-    pages = [f"<article><h1>Same</h1><p>{prose(1, 60)}</p><p>seen {i}</p></article>" for i in range(6)]
+    pages = [f"<article><h1>Same</h1><p>{prose(1, 60)}</p><p>seen {i}</p>" for i in range(6)]
     found = web_text.induce(pages)
     assert web_text.extract(pages[2], *found[:1], frozenset(found.template), found.most) == (
         f"Same\n{prose(1, 60)}\nseen 2")

@@ -106,6 +106,18 @@ def test_longer_notices_may_lack_a_few_words(documents):
     assert {p.label for p in row.places} == {"bsd"}
 
 
+def test_titles_and_tags_name_licences(documents):
+    texts = ["# SPDX-License-Identifier: Apache-2.0", "SPDX-License-Identifier: GPL-3.0-or-later",
+             "under a Creative Commons Attribution 4.0 licence",
+             "GNU GENERAL PUBLIC LICENSE\nVersion 2",
+             "Apache License\n  Version 2.0, January 2004", "a creative attribution of commons"]
+    rows = {r.doc_id: {p.label for p in r.places}
+            for r in licenses.find_licences(documents(texts)).collect()}
+    assert [rows[i] for i in range(6)] == [
+        {"apache-2.0"}, {"gpl-3.0"}, {"cc-by"}, {"gpl", "gpl-2.0"}, {"apache", "apache-2.0"}, set()]
+    assert licenses.find_licences(documents(texts).limit(0)).count() == 0
+
+
 def distance(pattern: str, text: str) -> int:
     above = [0] * (len(text) + 1)
     for i, c in enumerate(pattern, 1):
@@ -164,8 +176,8 @@ def test_leaks_equal_comparing_every_item_with_every_document(spark, documents):
         letters = list(item)
         for _ in range(draw.randint(0, 4)):
             letters[draw.randrange(len(letters))] = draw.choice(["", "a", "bb", " "])
-        texts.append(f"{word()}{draw.choice(['', ' ', '. '])}{''.join(letters)}{draw.choice(['', '! '])}"
-                     f"{word()}")
+        before, after = draw.choice(["", " ", ". "]), draw.choice(["", "! "])
+        texts.append(word() + before + "".join(letters) + after + word())
     expected = set()
     for doc_id, text in enumerate(texts):
         plain = f" {' '.join(re.findall('[a-z]+', text))} "

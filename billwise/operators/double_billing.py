@@ -27,6 +27,7 @@ def double_billed_invoices(invoices: DataFrame, days: int = DAYS_APART) -> DataF
                             F.explode(F.array("span", F.col("span") + 1)).alias("span"))
     apart = F.date_diff("start_date", "_date")
     return (first.join(complete, [*keys, "span"])
-            .filter(apart.between(0, days) & ((apart > 0) | (F.col("first_id") < F.col("invoice_id"))))
+            .filter(apart.between(0, days)
+                    & ((apart > 0) | (F.col("first_id") < F.col("invoice_id"))))
             .select("first_id", F.col("invoice_id").alias("second_id"), *keys,
                     apart.alias("days_apart")))

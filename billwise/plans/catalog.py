@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwise.operators import analytics as A
-from billwise.operators import (approx, catalogs, double_billing, linking, payers, quality,
-                                revenue)
+from billwise.operators import (approx, catalogs, client_spans, date_order, double_billing, linking,
+                                payers, quality, revenue)
 from billwise.operators.learned_roles import learned_column_roles as learn_roles
 from billwise.operators.profile import column_profile as profile_feeds
 from billwise.operators.records import standardize_records
@@ -21,7 +21,7 @@ from billwise.plans.billing import BillingSources
 from billwise.session import prepare, scratch_path
 from billwise.sources import landing
 from billwise.sources import payments as bank
-from billwise.sources.feeds import LANDING_FILES, LANDING_LINES, read_table
+from billwise.sources.feeds import LANDING_FILES, LANDING_LINES, distinct_lines, read_table
 
 # Billing model -------------------------------------------------------------------------------
 
@@ -173,6 +173,16 @@ def approx_distinct_clients_by_month(spark: SparkSession, root: str) -> DataFram
     return approx.approx_distinct_clients_by_month(_invoices(spark, root))
 
 
+def distinct_clients_any_span(spark: SparkSession, root: str,
+                              summaries: str | None = None) -> DataFrame:
+    """Billed clients for every span of months. The monthly summaries are stored in the folder
+    ``summaries``, which later questions can read without the invoices."""
+    folder = summaries or scratch_path(spark, "client-months")
+    client_spans.monthly_client_sketches(_invoices(spark, root)).write.mode(
+        "overwrite").parquet(folder)
+    return client_spans.distinct_clients_any_span(spark.read.parquet(folder))
+
+
 def approx_invoice_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_invoice_total_quantiles(_invoices(spark, root))
 
@@ -277,6 +287,18 @@ def ingest_payments(spark: SparkSession, root: str, quarantine: str | None = Non
     return bank.payments(parsed)
 
 
+def date_order_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Whether day or month comes first in the numeric dates of each export and payment file."""
+    dates = [("client_feed_a", "opened"), ("client_feed_b", "since"), ("client_feed_c", "joined"),
+             ("invoice_feed_a", "billed"), ("invoice_feed_b", "issued")]
+    tables = [(distinct_lines(table.select("file_name", "line_no", column)), column)
+              for table, column in _columns(spark, root, dates)]
+    tables.append((ingest_payments(spark, root), "booked"))
+    return date_order.date_order_by_file(union_all([
+        table.select("file_name", F.lit(column).alias("column_name"), F.col(column).alias("value"))
+        for table, column in tables]))
+
+
 def match_payer_names(spark: SparkSession, root: str) -> DataFrame:
     """The client behind each payer's name on invoices and bank payments."""
     names = (read_table(spark, root, "invoice_feed_b").select("payer")

@@ -80,8 +80,8 @@ class RoleCatalogue:
         only_new = lambda lines: lines.join(wanted, "file_name", "left_semi")
         parts = []
         if judged:
-            parts += [FamilyPlan([Feed(f.name, only_new(f.lines)) for f in feeds], scheme).roles_long()
-                      for feeds, scheme in families if feeds]
+            parts += [FamilyPlan([Feed(f.name, only_new(f.lines)) for f in feeds],
+                                 scheme).roles_long() for feeds, scheme in families if feeds]
             records = only_new(records)
             parts += [_landing_roles(records.filter(F.col("family") == s.family), s)
                       for s in SCHEMES]

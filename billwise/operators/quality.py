@@ -28,21 +28,32 @@ def duplicate_line_report(feeds: list[Feed]) -> DataFrame:
     return out
 
 
-def invalid_key_rows(judged: DataFrame) -> DataFrame:
-    """One row per distinct line and id role that failed its pattern; ``judged`` may hold
+def _key_rows(judged: DataFrame, flag: str) -> DataFrame:
+    """One row per distinct line and id role whose column ``flag``_role is true; ``judged`` may hold
     copies of lines."""
-    failures = F.array(
-        F.when(F.col("bad_client_id"), F.struct(F.lit("client_id").alias("role"),
-                                                F.col("raw_client_id").alias("raw_value"))),
-        F.when(F.col("bad_invoice_id"), F.struct(F.lit("invoice_id").alias("role"),
-                                                 F.col("raw_invoice_id").alias("raw_value"))),
+    client, invoice = F.col(f"{flag}_client_id"), F.col(f"{flag}_invoice_id")
+    found = F.array(
+        F.when(client, F.struct(F.lit("client_id").alias("role"),
+                                F.col("raw_client_id").alias("raw_value"))),
+        F.when(invoice, F.struct(F.lit("invoice_id").alias("role"),
+                                 F.col("raw_invoice_id").alias("raw_value"))),
     )
-    bad = distinct_lines(judged.filter(F.col("bad_client_id") | F.col("bad_invoice_id")))
-    return (bad.select("feed", "file_name", "line_no", F.explode(failures).alias("f"))
+    return (distinct_lines(judged.filter(client | invoice))
+            .select("feed", "file_name", "line_no", F.explode(found).alias("f"))
             .filter(F.col("f").isNotNull())
             .select("feed", "file_name", "line_no", "f.role", "f.raw_value"))
 
 
+def invalid_key_rows(judged: DataFrame) -> DataFrame:
+    """One row per line and id role that failed its pattern, for which the line was dropped."""
+    return _key_rows(judged, "bad")
+
+
+def unchecked_key_rows(judged: DataFrame) -> DataFrame:
+    """One row per kept line and invalid id in a column that was trusted for its header."""
+    return _key_rows(judged.filter("kept"), "unchecked")
+
+
 def invalid_name_rows(judged: DataFrame) -> DataFrame:
     """Distinct lines dropped only for their name; ``judged`` may hold copies of lines."""
     bad = F.col("bad_name") & ~F.col("bad_client_id") & ~F.col("bad_invoice_id")

@@ -90,6 +90,11 @@ def _bad_key(role: str, pattern: str) -> Column:
             & ~matches(F.col(f"val__{role}"), pattern))
 
 
+def _unchecked_key(role: str, pattern: str) -> Column:
+    """The file's header names the key column, so this line is kept though its value is invalid."""
+    return F.col(f"header__{role}") & ~matches(F.col(f"val__{role}"), pattern)
+
+
 def _bad_name() -> Column:
     return F.col("passed__client_name") & ~matches(F.col("val__client_name"), NAME_PATTERN)
 
@@ -110,6 +115,8 @@ def client_outputs() -> tuple[Column, ...]:
         F.lit(False).alias("bad_invoice_id"),
         bad_id.alias("bad_client_id"),
         _bad_name().alias("bad_name"),
+        F.lit(False).alias("unchecked_invoice_id"),
+        _unchecked_key("client_id", CLIENT_ID_PATTERN).alias("unchecked_client_id"),
         F.lit(None).cast("string").alias("raw_invoice_id"),
         F.col("raw__client_id").alias("raw_client_id"),
         F.col("raw__client_name").alias("raw_name"),
@@ -137,6 +144,8 @@ def invoice_outputs(has_landed: bool) -> tuple[Column, ...]:
         bad_inv.alias("bad_invoice_id"),
         bad_client.alias("bad_client_id"),
         _bad_name().alias("bad_name"),
+        _unchecked_key("invoice_id", INVOICE_ID_PATTERN).alias("unchecked_invoice_id"),
+        _unchecked_key("client_id", CLIENT_ID_PATTERN).alias("unchecked_client_id"),
         F.col("raw__invoice_id").alias("raw_invoice_id"),
         F.col("raw__client_id").alias("raw_client_id"),
         F.col("raw__client_name").alias("raw_name"),

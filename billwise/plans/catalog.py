@@ -11,17 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billwise.operators import analytics as A
-from billwise.operators import (approx, catalogs, client_spans, date_order, double_billing, linking,
-                                payers, quality, revenue)
+from billwise.operators import (approx, catalogs, client_history, client_spans, date_order,
+                                double_billing, linking, payers, payment_matching, products, quality,
+                                revenue)
 from billwise.operators.learned_roles import learned_column_roles as learn_roles
 from billwise.operators.profile import column_profile as profile_feeds
 from billwise.operators.records import standardize_records
 from billwise.operators.standardize import union_all
 from billwise.plans.billing import BillingSources
-from billwise.session import prepare, scratch_path
+from billwise.session import prepare, reliable_checkpoint, scratch_path
 from billwise.sources import landing
 from billwise.sources import payments as bank
-from billwise.sources.feeds import LANDING_FILES, LANDING_LINES, distinct_lines, read_table
+from billwise.sources.feeds import (ITEM_FEED, LANDING_FILES, LANDING_LINES, PRODUCT_FEED,
+                                    distinct_lines, read_table)
 
 # Billing model -------------------------------------------------------------------------------
 
@@ -166,6 +168,25 @@ def client_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
     return revenue.client_revenue_forecast(monthly_client_totals(spark, root))
 
 
+def client_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return client_history.client_retention_cohorts(monthly_client_totals(spark, root))
+
+
+def client_revenue_breaks(spark: SparkSession, root: str) -> DataFrame:
+    return client_history.client_revenue_breaks(monthly_client_totals(spark, root))
+
+
+def product_revenue(spark: SparkSession, root: str) -> DataFrame:
+    invoices = _invoices(spark, root)
+    return products.product_revenue(read_table(spark, root, ITEM_FEED), invoices,
+                                    read_table(spark, root, PRODUCT_FEED))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return products.products_bought_together(read_table(spark, root, ITEM_FEED))
+
+
 # Approximate analyses ------------------------------------------------------------------------
 
 
@@ -215,8 +236,9 @@ def infer_invoice_roles(spark: SparkSession, root: str) -> DataFrame:
 # Data quality --------------------------------------------------------------------------------
 
 
-_DROP_REASONS = ("feed", "file_name", "line_no", "bad_client_id", "bad_invoice_id", "bad_name",
-                 "raw_client_id", "raw_invoice_id", "raw_name")
+_DROP_REASONS = ("feed", "file_name", "line_no", "kept", "bad_client_id", "bad_invoice_id",
+                 "bad_name", "unchecked_client_id", "unchecked_invoice_id", "raw_client_id",
+                 "raw_invoice_id", "raw_name")
 
 
 def _judged(b: BillingSources) -> DataFrame:
@@ -236,6 +258,10 @@ def invalid_key_rows(spark: SparkSession, root: str) -> DataFrame:
     return quality.invalid_key_rows(_judged(BillingSources(spark, root)))
 
 
+def unchecked_key_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.unchecked_key_rows(_judged(BillingSources(spark, root)))
+
+
 def invalid_name_rows(spark: SparkSession, root: str) -> DataFrame:
     return quality.invalid_name_rows(_judged(BillingSources(spark, root)))
 
@@ -299,6 +325,22 @@ def date_order_by_file(spark: SparkSession, root: str) -> DataFrame:
         for table, column in tables]))
 
 
+def _matched_payments(spark: SparkSession, root: str, model: DataFrame) -> DataFrame:
+    payments = reliable_checkpoint(ingest_payments(spark, root))
+    orders = date_order.date_order_by_file(payments.select(
+        "file_name", F.lit("booked").alias("column_name"), F.col("booked").alias("value")))
+    return payment_matching.match_payments(payments, orders, model)
+
+
+def match_payments(spark: SparkSession, root: str) -> DataFrame:
+    return _matched_payments(spark, root, invoice_model(spark, root))
+
+
+def client_outstanding(spark: SparkSession, root: str) -> DataFrame:
+    model = reliable_checkpoint(invoice_model(spark, root))
+    return payment_matching.client_outstanding(_matched_payments(spark, root, model), model)
+
+
 def match_payer_names(spark: SparkSession, root: str) -> DataFrame:
     """The client behind each payer's name on invoices and bank payments."""
     names = (read_table(spark, root, "invoice_feed_b").select("payer")

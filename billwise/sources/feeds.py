@@ -20,6 +20,9 @@ INVOICE_FEEDS = ("invoice_feed_a", "invoice_feed_b")
 LANDING_FILES = "landing_files"
 LANDING_LINES = "landing_lines"
 
+ITEM_FEED = "item_feed"
+PRODUCT_FEED = "product_feed"
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"

@@ -52,6 +52,7 @@ def duck(root: str):
 
     con = duckdb.connect()
     for t in ("client_feed_a", "client_feed_b", "client_feed_c", "invoice_feed_a",
-              "invoice_feed_b", "landing_files", "landing_lines"):
+              "invoice_feed_b", "landing_files", "landing_lines", "item_feed",
+              "product_feed"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con

@@ -100,14 +100,14 @@ def mark_exact_copies(spark: SparkSession, path: str, state_dir: str | None = No
         "doc_id", digest(normalised(F.col("text"))).alias("digest"),
         F.struct(F.col("_metadata.file_path").alias("file"),
                  F.col("_metadata.row_index").alias("row")).alias("at")))
-    hits = groups.filter(F.col("group_size") > 1)
 
-    # Equal texts have one smallest and one largest text; any clash of digests shows here.
+    # A digest with two different texts is a clash. Tasks reduce the copies of a text to one before
+    # they hand it on, so that even a text with very many copies costs one row per task.
     texts = docs.select(normalised(F.col("text")).alias("text"))
     clashes = reliable_checkpoint(
-        texts.withColumn("digest", digest(F.col("text"))).join(hits.select("digest"), "digest")
-        .groupBy("digest").agg(F.min("text").alias("least"), F.max("text").alias("most"))
-        .filter(F.col("least") != F.col("most")).select("digest"))
+        texts.withColumn("digest", digest(F.col("text")))
+        .groupBy("digest").agg(F.count_distinct("text").alias("texts"))
+        .filter(F.col("texts") > 1).select("digest"))
     joined = rows.join(groups, "digest")
     result = joined.select("doc_id", "keep_id", "group_size",
                            (F.col("at") == F.col("locator")).alias("kept"), "digest")

@@ -6,11 +6,16 @@ new batch is merged against the runs: lines that no run has yet (an anti-join) b
 batch's own run, the others are noted as seen again. Runs therefore never overlap. When a level
 holds ``FANOUT`` runs, they are merged into one sorted run of the next level, so every line is
 rewritten only as often as there are levels.
+
+Runs are tables bucketed by hash: a new batch is dealt over the same buckets and meets the runs
+there, so that earlier runs are read but never shuffled again.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,37 +55,47 @@ def long_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
 
 
 class LineRuns:
-    """The runs of one corpus, as Parquet folders below ``folder``."""
+    """The runs of one corpus: bucketed tables whose files lie below ``folder``.
+
+    Each batch is written once, its new lines and those seen before in separate partitions.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, fanout: int = FANOUT):
         self.spark, self.folder, self.fanout = spark, folder, fanout
         self.levels: list[list[str]] = [[]]
-        self.again: list[str] = []
-        self._written = 0
-
-    def _write(self, lines: DataFrame, kind: str) -> str:
-        self._written += 1
-        path = f"{self.folder}/{kind}-{self._written}"
-        lines.sortWithinPartitions(*_HASH).write.parquet(path)
-        return path
-
-    def _read(self, paths: list[str]) -> DataFrame:
-        if not paths:
+        self.batches: list[str] = []
+        self.tables: list[str] = []
+        self._name = f"line_runs_{uuid.uuid4().hex}"
+        self._buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def _write(self, lines: DataFrame) -> str:
+        table = f"{self._name}_{len(self.tables)}"
+        (lines.write.partitionBy("seen").bucketBy(self._buckets, *_HASH).sortBy(*_HASH)
+         .option("path", f"{self.folder}/{table}").saveAsTable(table))
+        self.tables.append(table)
+        return table
+
+    def _read(self, tables: list[str], seen: bool) -> DataFrame:
+        if not tables:
             return self.spark.createDataFrame([], _ENTRY)
-        return self.spark.read.schema(_ENTRY).parquet(*paths)
+        parts = [self.spark.table(t).filter(F.col("seen") == seen).drop("seen") for t in tables]
+        return reduce(DataFrame.unionByName, parts)
 
-    def known(self) -> DataFrame:
-        return self._read([run for level in self.levels for run in level])
+    def _runs(self) -> list[str]:
+        return [run for level in self.levels for run in level]
 
     def add(self, batch: DataFrame, least_chars: int = LEAST_CHARS) -> None:
-        own = reliable_checkpoint(
-            long_lines(batch, least_chars).groupBy(*_HASH)
-            .agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("last_id")))
-        if any(self.levels):
-            known = self.known().select(*_HASH)
-            self.again.append(self._write(own.join(known, _HASH, "left_semi"), "again"))
-            own = own.join(known, _HASH, "left_anti")
-        self.levels[0].append(self._write(own, "run"))
+        lines = (long_lines(batch, least_chars).groupBy(*_HASH)
+                 .agg(F.count(F.lit(1)).alias("documents"), F.max("doc_id").alias("last_id")))
+        # One join per run: Spark forgets the buckets of a union.
+        found = []
+        for run in self._runs():
+            found.append(f"in_{run}")
+            known = self._read([run], False).select(*_HASH, F.lit(True).alias(found[-1]))
+            lines = lines.join(known, _HASH, "left")
+        run = self._write(lines.withColumn("seen", F.coalesce(*found, F.lit(False))).drop(*found))
+        self.batches.append(run)
+        self.levels[0].append(run)
         self._compact()
 
     def _compact(self) -> None:
@@ -88,18 +103,33 @@ class LineRuns:
             if len(runs) >= self.fanout:
                 if level + 1 == len(self.levels):
                     self.levels.append([])
-                merged = self._read(runs).repartition(*_HASH)
-                self.levels[level + 1].append(self._write(merged, "run"))
+                merged = self._read(runs, False).withColumn("seen", F.lit(False))
+                self.levels[level + 1].append(self._write(merged))
                 self.levels[level] = []
 
     def frequent(self, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
         """Lines of at least so many documents, with the last document that has each."""
-        again = self._read(self.again).groupBy(*_HASH).agg(
+        again = self._read(self.batches, True).groupBy(*_HASH).agg(
             F.sum("documents").alias("more"), F.max("last_id").alias("later_id"))
-        return (self.known().join(again, _HASH, "left")
+        joined = [self._read([run], False).join(again, _HASH, "left") for run in self._runs()]
+        if not joined:
+            return self._read([], False).select(*_HASH, "last_id")
+        return (reduce(DataFrame.unionByName, joined)
                 .filter(F.col("documents") + F.coalesce("more", F.lit(0)) >= least_documents)
                 .select(*_HASH, F.greatest("last_id", "later_id").alias("last_id")))
 
+    def forget(self) -> None:
+        """Take the runs' tables out of the catalogue again."""
+        for table in self.tables:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+def _stay_flags(dropped: Column) -> Column:
+    """For sorted positions of dropped lines: whether each line up to the last of them stays."""
+    before = F.slice(F.concat(F.array(F.lit(-1)), dropped), F.lit(1), F.size(dropped))
+    return F.flatten(F.zip_with(dropped, before, lambda at, last: F.concat(
+        F.array_repeat(F.lit(True), at - last - 1), F.array(F.lit(False)))))
+
 
 def drop_repeated_lines(docs: DataFrame, batches: Iterable[DataFrame],
                         least_chars: int = LEAST_CHARS,
@@ -116,24 +146,33 @@ def drop_repeated_lines(docs: DataFrame, batches: Iterable[DataFrame],
     """
     spark = docs.sparkSession
     runs = LineRuns(spark, scratch_path(spark, "line-runs"), fanout)
-    for batch in batches:
-        runs.add(batch.select("doc_id", "text"), least_chars)
-    # One row per repeated line of the corpus; broadcast only if few, which is checked.
-    frequent = broadcast_if_small(reliable_checkpoint(runs.frequent(least_documents)))
-    drops = reliable_checkpoint(
-        long_lines(docs, least_chars).join(frequent, _HASH)
-        .filter(~F.col("doc_id").eqNullSafe(F.col("last_id")))
-        .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct(*_HASH)).alias("_drop")))
-
-    def stays(line: Column) -> Column:
-        key = line_key(line)
-        return ((F.length(key) < least_chars)
-                | ~F.array_contains(F.col("_drop"), F.struct(*_hashes(key))))
-
+    try:
+        for batch in batches:
+            runs.add(batch.select("doc_id", "text"), least_chars)
+        # One row per repeated line of the corpus; broadcast only if few, which is checked.
+        frequent = broadcast_if_small(reliable_checkpoint(runs.frequent(least_documents)))
+    finally:
+        runs.forget()
+
+    # Rows that repeat an id may differ in text, and so in the positions of their lines.
+    row = [F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text")]
     lines = _lines(F.col("text"))
-    left = F.when(F.col("_drop").isNull(), lines).otherwise(F.filter(lines, stays))
+    placed = F.filter(F.transform(lines, lambda line, i: F.struct(
+        i.alias("at"), line_key(line).alias("key"))), lambda p: F.length(p["key"]) >= least_chars)
+    flags = reliable_checkpoint(
+        # Hashed in a step of its own: once per text, not once per line.
+        docs.select(*row, placed.alias("lines"))
+        .select("_id", "_text", F.explode("lines").alias("line"))
+        .select("_id", "_text", "line.at", *_hashes(F.col("line.key"))).join(frequent, _HASH)
+        .filter(~F.col("_id").eqNullSafe(F.col("last_id")))
+        .groupBy("_id", "_text")
+        .agg(_stay_flags(F.sort_array(F.collect_set("at"))).alias("_stay")))
+
+    left = F.when(F.col("_stay").isNull(), lines).otherwise(
+        F.filter(lines, lambda line, i: F.coalesce(F.get("_stay", i), F.lit(True))))
     return (docs.drop("n_lines", "n_dropped")
-            .join(drops, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+            .join(flags, F.col("doc_id").eqNullSafe(F.col("_id"))
+                  & (F.xxhash64("text") == F.col("_text")), "left")
             .withColumns({"n_lines": F.size(lines).cast("long"), "_left": left})
             .withColumns({"n_dropped": F.col("n_lines") - F.size("_left"),
                           "text": F.array_join("_left", "\n")})

@@ -170,3 +170,31 @@ def test_repeated_lines_of_odd_rows(documents, odd_rows):
     assert sorted(r.text for r in left.collect()) == sorted(t or "" for _, t in odd_rows)
     assert line_dedup.drop_repeated_lines(docs.limit(0), [docs.limit(0)]).count() == 0
     assert line_dedup.drop_repeated_lines(docs, []).count() == len(odd_rows)
+
+
+def test_a_long_log_of_repeated_lines(spark, documents):
+    """Every line of a log stands in five other documents, but for one in a thousand."""
+    log = [f"2024-01-01 worker {i:08d} started its task" for i in range(60_000)]
+    common = [line for i, line in enumerate(log) if i % 1_000]
+    docs = documents([(i, "\n".join(common)) for i in range(1, 6)] + [(0, "\n".join(log))])
+    batches = [docs.filter("doc_id > 2"), docs.filter("doc_id < 3")]
+    left = line_dedup.drop_repeated_lines(docs, batches)
+    rows = {r.doc_id: r for r in left.collect()}
+    assert rows[0].text.split("\n") == log[::1_000] and rows[0].n_dropped == len(common)
+    assert all(rows[i].text == "" and rows[i].n_dropped == len(common) for i in range(1, 5))
+    assert rows[5].n_dropped == 0
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("line_runs")]
+
+
+def test_repeated_ids_with_texts_of_their_own_lose_the_right_lines(documents):
+    common, own = prose(1, 12), [prose(s, 12) for s in range(2, 5)]
+    rows = [(None, f"{common}\n{own[0]}"), (None, f"{own[1]}\n{common}"), (1, common),
+            (1, f"{own[2]}\n{own[2]}\n{common}"), (9, common)]
+    docs = documents(rows)
+    left = sorted(r.text for r in line_dedup.drop_repeated_lines(docs, [docs]).collect())
+    assert left == sorted(["", own[0], own[1], f"{own[2]}\n{own[2]}", common])
+
+
+def test_exact_copies_of_an_empty_table(spark, documents, scratch):
+    path = stored(documents(["one"]).limit(0), scratch)
+    assert exact_dedup.mark_exact_copies(spark, path).count() == 0

@@ -9,6 +9,8 @@ moved to UTC before the date is taken; otherwise the time of day is ignored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,7 +66,7 @@ def _layout_date(v: Column, pattern: str) -> Column:
         parsed = F.try_to_timestamp(v, F.lit(pattern)).cast("date")
     else:
         parsed = F.try_to_date(v, pattern)
-    if pattern.endswith("/yy") or pattern.endswith("-yy"):
+    if pattern.count("y") == 2:
         parsed = _pivot_two_digit_year(parsed)
     return parsed
 
@@ -78,9 +80,15 @@ def parse_clean_date(v: Column) -> Column:
     return F.when(v.rlike(DATE_GATE), expr)
 
 
-def parse_mixed_date(c: Column | str) -> Column:
-    """Parse a date text in any supported layout to ``DateType``; null otherwise."""
-    return parse_clean_date(clean_text(c))
+def parse_mixed_date(c: Column | str, more_patterns: Sequence[str] = ()) -> Column:
+    """Parse a date text in any supported layout to ``DateType``; null otherwise.
+
+    ``more_patterns`` are further Spark datetime patterns, such as ``MMMM d, yyyy`` or
+    ``d.M.yyyy``. They are tried in their order on texts that no supported layout can read, so
+    that they never change the date of a text that is read without them.
+    """
+    text = clean_text(c)
+    return F.coalesce(parse_clean_date(text), *[_layout_date(text, p) for p in more_patterns])
 
 
 def is_date(c: Column | str) -> Column:

@@ -67,6 +67,26 @@ def test_parse_mixed_date(spark):
     assert _apply(spark, values, parse_mixed_date) == [d for _, d in DATES]
 
 
+def test_parse_mixed_date_with_further_patterns(spark):
+    patterns = ["MMMM d, yyyy", "d.M.yyyy", "d.M.yy", "d/M/yyyy", "yyyyMMdd HH:mm"]
+    expected = [
+        ("March 4, 2021", dt.date(2021, 3, 4)),
+        (" 4.3.2021 ", dt.date(2021, 3, 4)),
+        ("4.3.70", dt.date(1970, 3, 4)),
+        ("20210304 13:05", dt.date(2021, 3, 4)),
+        ("03/04/2021", dt.date(2021, 3, 4)),
+        ("25/12/2021", dt.date(2021, 12, 25)),
+        ("31.2.2021", None),
+        ("March 2021", None),
+        ("", None),
+        (None, None),
+    ]
+    values = [v for v, _ in expected]
+    assert _apply(spark, values, lambda c: parse_mixed_date(c, patterns)) == [
+        d for _, d in expected]
+    assert _apply(spark, values[:4], parse_mixed_date) == [None] * 4
+
+
 AMOUNTS = [
     ("12", Decimal("12.00")),
     ("12.345", Decimal("12.35")),

@@ -38,12 +38,13 @@ def _shortened(name: Column) -> Column:
 def close_names(wanted: DataFrame, known: DataFrame) -> DataFrame:
     """payer_name, client_name and distance of all pairs at most ``MOST_EDITS`` edits apart.
 
-    Takes distinct plain names: ``payer_name`` of ``wanted`` and ``client_name`` of ``known``.
+    Takes distinct plain names: ``payer_name`` of ``wanted`` and ``client_name`` of ``known``. A name
+    has up to 301 forms, far more than Spark expects of it, so the forms are never broadcast.
     """
     form = lambda name: F.explode(_shortened(F.col(name))).alias("form")
     distance = F.levenshtein("payer_name", "client_name", MOST_EDITS)
     return (wanted.select("payer_name", form("payer_name"))
-            .join(known.select("client_name", form("client_name")), "form")
+            .join(known.select("client_name", form("client_name")).hint("merge"), "form")
             .select("payer_name", "client_name", distance.alias("distance"))
             .filter(F.col("distance") >= 0).distinct())
 

@@ -7,7 +7,7 @@ import random
 import re
 
 from billwise.operators.double_billing import double_billed_invoices
-from billwise.operators.payers import match_payer_names
+from billwise.operators.payers import close_names, match_payer_names
 from billwise.sources import landing
 
 
@@ -51,6 +51,14 @@ def test_payers_equal_comparing_every_name(spark):
     assert {r.payer_name: (r.distance, r.candidates, r.client_id) for r in got.collect()} == expected
 
 
+def test_forms_of_names_are_not_broadcast(spark):
+    wanted = spark.createDataFrame([("ann bea",)], "payer_name string")
+    known = spark.createDataFrame([("anne bee",)], "client_name string")
+    pairs = close_names(wanted, known)
+    assert [tuple(r) for r in pairs.collect()] == [("ann bea", "anne bee", 2)]
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_double_billed_invoices_equal_comparing_every_pair(spark):
     draw = random.Random(9)
     start = datetime.date(1969, 12, 20)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from billwise.operators.profile import column_profile
+from billwise.operators.profile import column_profile, profile_wide
 from billwise.sources.feeds import Feed
 
 
@@ -24,3 +24,12 @@ def test_sampled_profile_is_close_and_small_files_are_exact(spark):
     assert all(abs(sampled[k] - exact[k]) <= 0.02 for k in exact)
     assert all(sampled[k] == exact[k] for k in exact if k[0] == "small.csv")
     assert any(sampled[k] != exact[k] for k in exact)
+
+
+def test_copies_of_lines_are_collapsed_by_hashing(spark):
+    lines = spark.createDataFrame([("a.csv", 1, "B12345", "2024-01-02")] * 2 + [("a.csv", 2, "x", "y")],
+                                  "file_name string, line_no long, ref string, since string")
+    wide = profile_wide(Feed("clients", lines))
+    row = wide.first()
+    assert (row.lines, row.share__ref__client_id, row.share__since__date) == (2, 0.5, 0.5)
+    assert "SortAggregate" not in wide._jdf.queryExecution().executedPlan().toString()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from billwise.functions.amounts import parse_amount
 from billwise.functions.dates import parse_mixed_date
-from billwise.functions.text import clean_text
+from billwise.functions.text import WHITESPACE, clean_text, trim_text
 from billwise.functions.values import (
     clean_name,
     discount_rate,
@@ -157,3 +157,9 @@ def test_discount_rate(spark, kind, rate):
 
 def test_recode(spark):
     assert _apply(spark, ["EXPRESS", "GROUND", None], recode) == ["GROUND", "GROUND", None]
+
+
+def test_trimming_removes_every_whitespace_character_at_either_end(spark):
+    texts = ["", "a", "Ø", "a b", "\x7f", "\x01a", "aØ"]
+    texts += [t for w in WHITESPACE for t in (w, f"{w}a", f"a{w}", f"{w}é {w}b{w}{w}", f"a{w}b")]
+    assert _apply(spark, texts, trim_text) == [t.strip(WHITESPACE) for t in texts]

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from billwise.operators.merge import first_row_per_key, merge_tracked, merge_versions, with_sources
 from billwise.operators.profile import profile_wide
-from billwise.operators.roles import CLIENT_ROLES, INVOICE_ROLES, assign_roles, roles_long
+from billwise.operators.roles import (CLIENT_ROLES, INVOICE_ROLES, assign_roles, possible_holders,
+                                      roles_long)
 from billwise.operators.standardize import judge_client_lines, judge_invoice_lines
 from billwise.sources.feeds import Feed
 
@@ -116,3 +117,11 @@ def test_first_row_per_key_keeps_one_consistent_line(spark):
                                         "client_name string, start_date date")
     row = first_row_per_key(lines, "client_id", ("client_id", "client_name", "start_date")).first()
     assert (row.client_name, row.start_date, row.line_no) == ("Acme Llc", None, 3)
+
+
+def test_only_columns_that_can_hold_a_role_are_looked_at():
+    columns = ("invoice_id", "billed", "total", "ship")
+    assert possible_holders("invoice_id", columns, INVOICE_ROLES) == ["invoice_id"]
+    assert possible_holders("start_date", columns, INVOICE_ROLES) == ["billed", "ship"]
+    assert possible_holders("total", columns, INVOICE_ROLES) == ["total"]
+    assert possible_holders("tax", columns, INVOICE_ROLES) == []

@@ -33,3 +33,10 @@ def test_copies_of_lines_are_collapsed_by_hashing(spark):
     row = wide.first()
     assert (row.lines, row.share__ref__client_id, row.share__since__date) == (2, 0.5, 0.5)
     assert "SortAggregate" not in wide._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tests_do_not_repeat_the_cleaning_of_their_text(spark):
+    lines = spark.createDataFrame([("a.csv", 2, "x")], "file_name string, line_no bigint, note string")
+    plan = profile_wide(Feed("a", lines))._jdf.queryExecution().optimizedPlan().toString()
+    # Cleaning compares the trimmed text with the empty text and the null tokens before giving it.
+    assert 1 <= plan.count("trim(") <= 3
